@@ -1,0 +1,21 @@
+"""Top-k and latest-row-per-group operators."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+
+def top_k(df: DataFrame, k: int, order: Sequence[Column]) -> DataFrame:
+    """The first ``k`` rows by ``order`` (a TakeOrderedAndProject: each task keeps its own k)."""
+    return df.orderBy(*order).limit(k)
+
+
+def with_position(df: DataFrame, order: Sequence[Column], name: str = "position") -> DataFrame:
+    """Rows of a small, already limited frame numbered 1..n in ``order``.
+
+    The window has no partition key, so it is only for frames bounded by an earlier ``limit``.
+    """
+    return df.withColumn(name, F.row_number().over(Window.orderBy(*order)))
