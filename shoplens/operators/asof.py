@@ -10,8 +10,9 @@ the frame ``RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING``, takes the maxim
 greatest order (ties broken by the values, so the result is deterministic), and a NULL value
 recorded on that row stays NULL. One shuffle, linear work.
 
-Hot keys: a key holding very many rows would put all of them into one window task. Keys with more
-than ``hot_rows`` rows are therefore split into ``ceil(rows / hot_rows)`` contiguous ranges of the
+Hot keys: a key holding very many rows would put all of them into one window task. A small
+aggregation job first finds keys with more than ``hot_rows`` rows (usually none, and then the plan
+is the single window above). Such keys are split into ``ceil(rows / hot_rows)`` contiguous ranges of the
 ordering value. Each range is windowed on its own; a row whose range holds no earlier right row
 takes the maximum over the earlier ranges of its key, computed on a table with one row per range.
 Ranges never share an ordering value, so the split is exact.
@@ -26,6 +27,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Rows per key above which a key's window is split into ordering ranges. A window partition of
 # this size is processed comfortably by one task (the window buffer spills to disk).
@@ -40,12 +42,15 @@ def backward_asof(
     values: Sequence[str] = (),
     *,
     out: str = "asof",
+    same: str | None = None,
     hot_rows: int = HOT_ROWS,
 ) -> DataFrame:
     """``left`` with a struct column ``out`` = (order, *values) of the matching right row, or NULL.
 
     ``left`` and ``right`` must both have the ``keys`` columns and the ``order`` column; ``values``
-    are right columns to carry. Every left row is returned exactly once.
+    are right columns to carry. With ``same``, a second struct column of that name holds the right
+    row at exactly the left row's order value (computed by the same window, no extra shuffle).
+    Every left row is returned exactly once.
     """
     keys = list(keys)
     rec = F.struct(F.col(order).alias(order), *[F.col(v).alias(v) for v in values])
@@ -58,14 +63,32 @@ def backward_asof(
     lt = left.select(*keys, order, *extra, F.lit(None).cast(rec_type).alias("_rec"), F.lit(True).alias("_left"))
     u = lt.unionByName(r.withColumn("_left", F.lit(False)), allowMissingColumns=True)
 
-    # Hot keys and their ordering span. There are at most rows(u) / hot_rows of them, so this
-    # table is small by construction and is broadcast.
-    hot = (
+    # Hot keys and their ordering span: a small job whose result has at most rows(u) / hot_rows
+    # rows, so it is bounded by construction.
+    hot_rows_found = (
         u.groupBy(*keys)
         .agg(F.count(F.lit(1)).alias("_n"), F.min(order).alias("_lo"), F.max(order).alias("_hi"))
         .filter(F.col("_n") > F.lit(hot_rows))
-        .select(*keys, F.ceil(F.col("_n") / F.lit(hot_rows)).cast("long").alias("_nb"), "_lo", "_hi")
+        .collect()
     )
+    outs = [F.coalesce("_local", "_carry").alias(out)] if hot_rows_found else [F.col("_local").alias(out)]
+    if same:
+        outs.append(F.col("_same").alias(same))
+
+    if not hot_rows_found:
+        w = Window.partitionBy(*keys).orderBy(order)
+        local = u.withColumn("_local", F.max("_rec").over(w.rangeBetween(Window.unboundedPreceding, -1)))
+        if same:
+            local = local.withColumn("_same", F.max("_rec").over(w.rangeBetween(0, 0)))
+        return local.filter(F.col("_left")).select(*keys, order, *extra, *outs)
+
+    key_fields = [u.schema[k] for k in keys]
+    hot_schema = T.StructType(key_fields + [T.StructField("_nb", T.LongType()),
+                                            T.StructField("_lo", u.schema[order].dataType),
+                                            T.StructField("_hi", u.schema[order].dataType)])
+    hot = u.sparkSession.createDataFrame(
+        [tuple(row[k] for k in keys) + (-(-int(row["_n"]) // hot_rows), row["_lo"], row["_hi"])
+         for row in hot_rows_found], hot_schema)
     u = u.join(F.broadcast(hot), keys, "left")
     span = (F.col("_hi").cast("double") - F.col("_lo").cast("double") + F.lit(1.0))
     block = F.when(F.col("_nb").isNull(), F.lit(0)).otherwise(
@@ -73,8 +96,10 @@ def backward_asof(
     )
     u = u.withColumn("_blk", block)
 
-    w = Window.partitionBy(*keys, "_blk").orderBy(order).rangeBetween(Window.unboundedPreceding, -1)
-    local = u.withColumn("_local", F.max("_rec").over(w))
+    w = Window.partitionBy(*keys, "_blk").orderBy(order)
+    local = u.withColumn("_local", F.max("_rec").over(w.rangeBetween(Window.unboundedPreceding, -1)))
+    if same:
+        local = local.withColumn("_same", F.max("_rec").over(w.rangeBetween(0, 0)))
 
     # Carry across the ranges of hot keys: one row per (hot key, range).
     blocks = (
@@ -86,7 +111,7 @@ def backward_asof(
     carry = blocks.select(*keys, "_blk", F.max("_bmax").over(wc).alias("_carry"))
 
     res = local.filter(F.col("_left")).join(F.broadcast(carry), [*keys, "_blk"], "left")
-    return res.select(*keys, order, *extra, F.coalesce("_local", "_carry").alias(out))
+    return res.select(*keys, order, *extra, *outs)
 
 
 def backward_asof_reference(left: DataFrame, right: DataFrame, keys: Sequence[str], order: str,

@@ -16,7 +16,22 @@ from pyspark.sql import functions as F
 DIM_MAX_ROWS = 200_000
 
 
+_checked: dict[tuple, bool] = {}
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = DIM_MAX_ROWS) -> DataFrame:
-    """``df`` with a broadcast hint when it holds at most ``max_rows`` rows, else ``df`` unchanged."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    """``df`` with a broadcast hint when it holds at most ``max_rows`` rows, else ``df`` unchanged.
+
+    The outcome is remembered per plan and set of input files, so a dimension used by several
+    joins of one run is counted once.
+    """
+    try:
+        key = (df.semanticHash(), tuple(sorted(df.inputFiles())), max_rows)
+    except Exception:
+        key = None
+    small = _checked.get(key) if key is not None else None
+    if small is None:
+        small = df.limit(max_rows + 1).count() <= max_rows
+        if key is not None:
+            _checked[key] = small
+    return F.broadcast(df) if small else df

@@ -53,13 +53,20 @@ def batch_sums(batches: DataFrame) -> DataFrame:
     )
 
 
-def prev_good(steps: DataFrame, records: DataFrame) -> DataFrame:
-    """Adds prev_step_id and prev_good_qty: the record at the greatest earlier step, same plant."""
+def prev_good(steps: DataFrame, records: DataFrame, own: bool = False) -> DataFrame:
+    """Adds prev_step_id and prev_good_qty: the record at the greatest earlier step, same plant.
+
+    With ``own``, also the step's own record (step_status, good_qty) from the same window.
+    """
     keys = ["run_card", "router", "revision", "plant"]
-    r = records.select(*keys, "step_id", "qty_completed")
-    a = backward_asof(steps, r, keys, "step_id", ["qty_completed"], out="_pg")
-    return a.withColumn("prev_step_id", F.col("_pg.step_id")).withColumn(
-        "prev_good_qty", F.col("_pg.qty_completed")).drop("_pg")
+    r = records.select(*keys, "step_id", "qty_completed", "done")
+    a = backward_asof(steps, r, keys, "step_id", ["qty_completed", "done"], out="_pg",
+                      same="_own" if own else None)
+    a = a.withColumn("prev_step_id", F.col("_pg.step_id")).withColumn("prev_good_qty", F.col("_pg.qty_completed"))
+    if own:
+        a = a.withColumn("step_status", codes.decode(F.col("_own.done"), codes.STEP_DONE)).withColumn(
+            "good_qty", F.col("_own.qty_completed")).drop("_own")
+    return a.drop("_pg")
 
 
 def prev_defect(steps: DataFrame, records: DataFrame, defects: DataFrame) -> DataFrame:
@@ -86,15 +93,10 @@ def step_batches(steps: DataFrame, batches: DataFrame) -> DataFrame:
 def step_values(wo: DataFrame, rs: DataFrame, records: DataFrame, defects: DataFrame, batches: DataFrame) -> DataFrame:
     """Every value of the daily output report that belongs to one order's routing step."""
     steps = order_steps(wo, rs)
-    s = prev_good(steps, records)
+    s = prev_good(steps, records, own=True)
     s = prev_defect(s.withColumnRenamed("prev_step_id", "prev_good_step_id"), records, defects)
     s = current_defect(s, defects)
-    s = step_batches(s, batches)
-    own = records.select(
-        "run_card", "plant", "router", "revision", "step_id",
-        codes.decode("done", codes.STEP_DONE).alias("step_status"),
-        F.col("qty_completed").alias("good_qty"))
-    return s.join(own, ["run_card", "plant", "router", "revision", "step_id"], "left")
+    return step_batches(s, batches)
 
 
 def daily_output(wo, rs, ops, records, defects, batches) -> DataFrame:

@@ -43,6 +43,7 @@ class TableSource:
         self.partitioning = dict(partitioning or {})
         self.overrides = dict(overrides or {})
         self.missing = set(missing)
+        self._frames: dict[str, DataFrame] = {}
 
     # -- construction helpers -------------------------------------------------------------------
 
@@ -75,6 +76,12 @@ class TableSource:
             raise MissingTableError(name)
         if name in self.overrides:
             return self.overrides[name]
+        if name in self._frames:
+            return self._frames[name]
+        self._frames[name] = self._load(name)
+        return self._frames[name]
+
+    def _load(self, name: str) -> DataFrame:
         try:
             if self.kind == "parquet":
                 return self.spark.read.parquet(self.path(name))
