@@ -4,21 +4,30 @@ For each left row, find the right row with the greatest ordering value strictly
 row's, among right rows with equal keys ("the previous recorded step"). A plain ``lag`` is wrong
 here: left and right are different tables, and a left row may have no right row of its own.
 
-Plan: left and right rows are unioned and one window per key, ordered by the ordering value with
-the frame ``RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING``, takes the maximum of a struct
-``(order, values...)`` carried only by right rows. The struct maximum is the right row with the
-greatest order (ties broken by the values, so the result is deterministic), and a NULL value
-recorded on that row stays NULL. One shuffle, linear work.
-
-Hot keys: a key holding very many rows would put all of them into one window task. A small
-aggregation job first finds keys with more than ``hot_rows`` rows (usually none, and then the plan
-is the single window above). Such keys are split into ``ceil(rows / hot_rows)`` contiguous ranges of the
-ordering value. Each range is windowed on its own; a row whose range holds no earlier right row
-takes the maximum over the earlier ranges of its key, computed on a table with one row per range.
-Ranges never share an ordering value, so the split is exact.
-
-Requirements: the ordering column is integral (``step_id``); left and right rows with a NULL key or
-NULL order never match, as in SQL equality.
+Plan:
+
+1. *Points.* Right rows become one record per (keys, order) (the struct maximum of
+   ``(order, values...)``) and left rows become their distinct (keys, order) points, in one
+   aggregation. Its map-side partial aggregation combines copies and repeated rows before the
+   shuffle, so a group of copies holding a large share of a table never reaches one task.
+2. *Lookup.* One window per key over the points, ordered by the ordering value with the frame
+   ``RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING``, takes the maximum record: the right row
+   with the greatest earlier order (ties between differing rows broken by the values, so the result
+   is deterministic; a NULL value recorded on that row stays NULL). The same pass gives the record
+   at the point itself.
+3. *Join back.* Left rows are joined to their point's lookup on (keys, order). The lookup side has
+   one row per point, so every left row is returned exactly once; a point shared by very many left
+   rows is a skewed join key that adaptive execution splits across tasks.
+
+Hot keys: a key with very many distinct ordering values would put all its points into one window
+task. A small aggregation job first finds keys with more than ``hot_rows`` points (usually none,
+and then the plan is as above). Such a key is cut at approximate quantiles of its ordering values
+into at least ``ceil(points / hot_rows)`` ranges of similar size; each range is windowed on its own, and a
+point whose range holds no earlier record takes the maximum over the earlier ranges of its key,
+computed on a table with one row per range. A range is a function of the ordering value, so the
+split is exact.
+
+Left and right rows with a NULL key or NULL order never match, as in SQL equality.
 """
 
 from __future__ import annotations
@@ -29,10 +38,31 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Rows per key above which a key's window is split into ordering ranges. A window partition of
-# this size is processed comfortably by one task (the window buffer spills to disk).
+# Distinct ordering values per key above which a key's window is split into ranges. A window
+# partition of this size is processed comfortably by one task (the window buffer spills to disk).
 HOT_ROWS = 4_000_000
 
+# Relative rank error of the quantiles that cut a hot key into ranges (``percentile_approx``).
+QUANTILE_ACCURACY = 10_000
+
+
+def _all_not_null(cols: Sequence[str]):
+    cond = F.lit(True)
+    for c in cols:
+        cond = cond & F.col(c).isNotNull()
+    return cond
+
+
+def _points(left: DataFrame, right: DataFrame, keys: list[str], order: str, values: Sequence[str]) -> DataFrame:
+    """One row per (keys, order): the greatest right record there and whether a left row is there."""
+    rec = F.struct(F.col(order).alias(order), *[F.col(v).alias(v) for v in values])
+    valid = _all_not_null([*keys, order])
+    r = right.filter(valid).select(*keys, order, rec.alias("_rec"), F.lit(False).alias("_left"))
+    rec_type = r.schema["_rec"].dataType
+    lt = left.filter(valid).select(*keys, order, F.lit(None).cast(rec_type).alias("_rec"), F.lit(True).alias("_left"))
+    return lt.unionByName(r).groupBy(*keys, order).agg(
+        F.max("_rec").alias("_rec"), F.max("_left").alias("_left"))
+
 
 def backward_asof(
     left: DataFrame,
@@ -49,84 +79,61 @@ def backward_asof(
 
     ``left`` and ``right`` must both have the ``keys`` columns and the ``order`` column; ``values``
     are right columns to carry. With ``same``, a second struct column of that name holds the right
-    row at exactly the left row's order value (computed by the same window, no extra shuffle).
-    Every left row is returned exactly once.
+    row at exactly the left row's order value (from the same window, no extra shuffle). Every left
+    row is returned exactly once, with its columns in the order keys, order, other left columns.
     """
     keys = list(keys)
-    rec = F.struct(F.col(order).alias(order), *[F.col(v).alias(v) for v in values])
-    not_null = F.lit(True)
-    for k in keys:
-        not_null = not_null & F.col(k).isNotNull()
-    r = right.filter(not_null & F.col(order).isNotNull()).select(*keys, order, rec.alias("_rec"))
-    rec_type = r.schema["_rec"].dataType
+    pts = _points(left, right, keys, order, values)
     extra = [c for c in left.columns if c not in keys and c != order]
-    lt = left.select(*keys, order, *extra, F.lit(None).cast(rec_type).alias("_rec"), F.lit(True).alias("_left"))
-    u = lt.unionByName(r.withColumn("_left", F.lit(False)), allowMissingColumns=True)
-
-    # Hot keys and their ordering span: a small job whose result has at most rows(u) / hot_rows
-    # rows, so it is bounded by construction.
-    hot_rows_found = (
-        u.groupBy(*keys)
-        .agg(F.count(F.lit(1)).alias("_n"), F.min(order).alias("_lo"), F.max(order).alias("_hi"))
+
+    # Hot keys: a small job whose result has at most points / hot_rows rows, bounded by construction.
+    hot_found = (
+        pts.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
         .filter(F.col("_n") > F.lit(hot_rows))
         .collect()
     )
-    outs = [F.coalesce("_local", "_carry").alias(out)] if hot_rows_found else [F.col("_local").alias(out)]
-    if same:
-        outs.append(F.col("_same").alias(same))
 
-    if not hot_rows_found:
+    if not hot_found:
         w = Window.partitionBy(*keys).orderBy(order)
-        local = u.withColumn("_local", F.max("_rec").over(w.rangeBetween(Window.unboundedPreceding, -1)))
-        if same:
-            local = local.withColumn("_same", F.max("_rec").over(w.rangeBetween(0, 0)))
-        return local.filter(F.col("_left")).select(*keys, order, *extra, *outs)
-
-    key_fields = [u.schema[k] for k in keys]
-    hot_schema = T.StructType(key_fields + [T.StructField("_nb", T.LongType()),
-                                            T.StructField("_lo", u.schema[order].dataType),
-                                            T.StructField("_hi", u.schema[order].dataType)])
-    hot = u.sparkSession.createDataFrame(
-        [tuple(row[k] for k in keys) + (-(-int(row["_n"]) // hot_rows), row["_lo"], row["_hi"])
-         for row in hot_rows_found], hot_schema)
-    u = u.join(F.broadcast(hot), keys, "left")
-    span = (F.col("_hi").cast("double") - F.col("_lo").cast("double") + F.lit(1.0))
-    block = F.when(F.col("_nb").isNull(), F.lit(0)).otherwise(
-        F.floor((F.col(order).cast("double") - F.col("_lo").cast("double")) * F.col("_nb") / span).cast("int")
+        look = pts.withColumn("_prev", F.max("_rec").over(w.rangeBetween(Window.unboundedPreceding, -1)))
+    else:
+        look = _split_lookup(pts, keys, order, hot_found, hot_rows)
+
+    cols = [F.col("_prev").alias(out)] + ([F.col("_rec").alias(same)] if same else [])
+    look = look.filter(F.col("_left")).select(*keys, order, *cols)
+    return left.join(look, [*keys, order], "left").select(*keys, order, *extra, out, *([same] if same else []))
+
+
+def _split_lookup(pts: DataFrame, keys: list[str], order: str, hot_found, hot_rows: int) -> DataFrame:
+    """The lookup with hot keys cut into ranges at approximate quantiles of their ordering values."""
+    spark = pts.sparkSession
+    key_fields = [pts.schema[k] for k in keys]
+    nb = {tuple(row[k] for k in keys): -(-int(row["_n"]) // hot_rows) for row in hot_found}
+    hot = spark.createDataFrame(list(nb), T.StructType(key_fields))
+    # Cut points: quantiles at i / m, i = 1..m-1, for m the most ranges any hot key needs (every
+    # hot key is cut as finely; ranges only get smaller). One row per hot key with at most m values,
+    # computed over the hot keys only, so the table is small by construction.
+    most = max(nb.values())
+    fractions = [i / most for i in range(1, most)] or [0.5]
+    cuts = (
+        pts.join(F.broadcast(hot), keys)
+        .groupBy(*keys)
+        .agg(F.array_distinct(F.percentile_approx(order, fractions, QUANTILE_ACCURACY)).alias("_cuts"))
     )
-    u = u.withColumn("_blk", block)
+    # A point's range is the number of cut points at or below its ordering value.
+    u = pts.join(F.broadcast(cuts), keys, "left").withColumn(
+        "_blk", F.when(F.col("_cuts").isNull(), F.lit(0)).otherwise(
+            F.size(F.filter("_cuts", lambda c: c <= F.col(order))))).drop("_cuts")
 
     w = Window.partitionBy(*keys, "_blk").orderBy(order)
     local = u.withColumn("_local", F.max("_rec").over(w.rangeBetween(Window.unboundedPreceding, -1)))
-    if same:
-        local = local.withColumn("_same", F.max("_rec").over(w.rangeBetween(0, 0)))
 
     # Carry across the ranges of hot keys: one row per (hot key, range).
     blocks = (
-        u.filter(F.col("_nb").isNotNull())
-        .groupBy(*keys, "_blk")
-        .agg(F.max(F.when(~F.col("_left"), F.col("_rec"))).alias("_bmax"))
+        u.join(F.broadcast(hot), keys, "left_semi")
+        .groupBy(*keys, "_blk").agg(F.max("_rec").alias("_bmax"))
     )
     wc = Window.partitionBy(*keys).orderBy("_blk").rangeBetween(Window.unboundedPreceding, -1)
     carry = blocks.select(*keys, "_blk", F.max("_bmax").over(wc).alias("_carry"))
-
-    res = local.filter(F.col("_left")).join(F.broadcast(carry), [*keys, "_blk"], "left")
-    return res.select(*keys, order, *extra, *outs)
-
-
-def backward_asof_reference(left: DataFrame, right: DataFrame, keys: Sequence[str], order: str,
-                            values: Sequence[str] = (), *, out: str = "asof") -> DataFrame:
-    """The same lookup written as a join on keys with ``right.order < left.order`` and an arg-max.
-
-    It builds every (left, earlier right) pair, so it is only meant for checking the window form on
-    small inputs.
-    """
-    keys = list(keys)
-    lid = left.withColumn("_lid", F.monotonically_increasing_id())
-    rec = F.struct(F.col("_r_order").alias(order), *[F.col(f"_r_{v}").alias(v) for v in values])
-    r = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys], F.col(order).alias("_r_order"),
-                     *[F.col(v).alias(f"_r_{v}") for v in values])
-    cond = [lid[k] == r[f"_r_{k}"] for k in keys] + [r["_r_order"] < lid[order]]
-    pairs = lid.join(r, cond, "left").withColumn("_rec", F.when(F.col("_r_order").isNotNull(), rec))
-    best = pairs.groupBy("_lid").agg(F.max("_rec").alias(out))
-    return lid.join(best, "_lid").drop("_lid")
+    res = local.join(F.broadcast(carry), [*keys, "_blk"], "left")
+    return res.withColumn("_prev", F.coalesce("_local", "_carry"))

@@ -5,7 +5,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shoplens.operators.asof import backward_asof, backward_asof_reference
+from shoplens.operators.asof import backward_asof
 
 LEFT = T.StructType([T.StructField("k", T.StringType()), T.StructField("s", T.IntegerType()),
                      T.StructField("tag", T.StringType())])
@@ -13,6 +13,22 @@ RIGHT = T.StructType([T.StructField("k", T.StringType()), T.StructField("s", T.I
                       T.StructField("v", T.DecimalType(18, 2))])
 
 
+def backward_asof_reference(left, right, keys, order, values=(), *, out="asof"):
+    """The same lookup as a join on keys with ``right.order < left.order`` and an arg-max.
+
+    It builds every (left, earlier right) pair, which is only fit for these small inputs.
+    """
+    keys = list(keys)
+    lid = left.withColumn("_lid", F.monotonically_increasing_id())
+    rec = F.struct(F.col("_r_order").alias(order), *[F.col(f"_r_{v}").alias(v) for v in values])
+    r = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys], F.col(order).alias("_r_order"),
+                     *[F.col(v).alias(f"_r_{v}") for v in values])
+    cond = [lid[k] == r[f"_r_{k}"] for k in keys] + [r["_r_order"] < lid[order]]
+    pairs = lid.join(r, cond, "left").withColumn("_rec", F.when(F.col("_r_order").isNotNull(), rec))
+    best = pairs.groupBy("_lid").agg(F.max("_rec").alias(out))
+    return lid.join(best, "_lid").drop("_lid")
+
+
 def _rows(df):
     rows = [(r.k, r.s, r.tag, None if r.a is None else (r.a.s, r.a.v)) for r in df.collect()]
     return sorted(rows, key=lambda t: tuple((x is None, str(x)) for x in t))
@@ -44,10 +60,27 @@ def test_hot_key_split_is_exact(spark):
 
     rnd = random.Random(7)
     left = [("hot", rnd.randint(0, 400), f"l{i}") for i in range(600)] + [("cold", i, f"c{i}") for i in range(20)]
+    left += [("hot", 10**9 - i, f"far{i}") for i in range(3)]  # sparse values far from the rest
     right = [("hot", rnd.randint(0, 400), Decimal(i)) for i in range(300)] + [("cold", 3, Decimal(1))]
     right = list({(k, s): (k, s, v) for k, s, v in right}.values())
     L = spark.createDataFrame(left, LEFT)
     R = spark.createDataFrame(right, RIGHT)
     want = _rows(backward_asof_reference(L, R, ["k"], "s", ["v"], out="a"))
-    for hot_rows in (50, 7, 1_000_000):
+    for hot_rows in (50, 7, 1, 1_000_000):
         assert _rows(backward_asof(L, R, ["k"], "s", ["v"], out="a", hot_rows=hot_rows)) == want
+
+
+def test_copies_and_repeated_points(spark):
+    # many copies of one record and many left rows on one point, plus the record at the point itself
+    left = [("a", 20, f"l{i}") for i in range(300)] + [("a", 10, "first"), ("a", 30, "last"), ("b", 1, None)]
+    right = [("a", 10, Decimal("1.00"))] * 500 + [("a", 20, Decimal("2.00")), ("a", 20, Decimal("2.50")),
+                                                  ("b", 1, None)]
+    L = spark.createDataFrame(left, LEFT)
+    R = spark.createDataFrame(right, RIGHT)
+    got = backward_asof(L, R, ["k"], "s", ["v"], out="a", same="own")
+    assert got.columns == ["k", "s", "tag", "a", "own"]
+    assert _rows(got.drop("own")) == _rows(backward_asof_reference(L, R, ["k"], "s", ["v"], out="a"))
+    assert got.count() == len(left)
+    own = {(r.k, r.s): (None if r.own is None else (r.own.s, r.own.v)) for r in got.collect()}
+    assert own[("a", 20)] == (20, Decimal("2.50")) and own[("a", 10)] == (10, Decimal("1.00"))
+    assert own[("a", 30)] is None and own[("b", 1)] == (1, None)
