@@ -24,6 +24,7 @@ def test_material_loss(spark, sf, same_rows, job, sql):
     (tv.machine_time_bad_text, tv.BAD_TEXT_SQL),
     (tv.report_time_variance, tv.TIME_VARIANCE_SQL),
     (tv.time_variance_ratio, tv.VARIANCE_RATIO_SQL),
+    (tv.station_daily_hours, tv.STATION_DAILY_SQL),
 ])
 def test_time_variance(spark, sf, same_rows, job, sql):
     same_rows(job(spark, sf), sf, sql)
@@ -45,3 +46,4 @@ def test_reports_on_odd_tables(spark, data_root, same_rows):
     same_rows(do.report_daily_output(spark, odd), odd, do.DAILY_OUTPUT_SQL)
     same_rows(ml.report_material_loss(spark, odd), odd, ml.MATERIAL_LOSS_SQL)
     same_rows(tv.report_time_variance(spark, odd), odd, tv.TIME_VARIANCE_SQL)
+    same_rows(tv.station_daily_hours(spark, odd), odd, tv.STATION_DAILY_SQL)
