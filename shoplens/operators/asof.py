@@ -20,7 +20,7 @@ Plan:
    rows is a skewed join key that adaptive execution splits across tasks.
 
 Hot keys: a key with very many distinct ordering values would put all its points into one window
-task. A small aggregation job first finds keys with more than ``hot_rows`` points (usually none,
+task. A small counting job first finds keys with more than ``hot_rows`` points (usually none,
 and then the plan is as above). Such a key is cut at approximate quantiles of its ordering values
 into at least ``ceil(points / hot_rows)`` ranges of similar size; each range is windowed on its own, and a
 point whose range holds no earlier record takes the maximum over the earlier ranges of its key,
@@ -86,12 +86,7 @@ def backward_asof(
     pts = _points(left, right, keys, order, values)
     extra = [c for c in left.columns if c not in keys and c != order]
 
-    # Hot keys: a small job whose result has at most points / hot_rows rows, bounded by construction.
-    hot_found = (
-        pts.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-        .filter(F.col("_n") > F.lit(hot_rows))
-        .collect()
-    )
+    hot_found = _hot_keys(left, right, pts, keys, order, hot_rows)
 
     if not hot_found:
         w = Window.partitionBy(*keys).orderBy(order)
@@ -104,6 +99,29 @@ def backward_asof(
     return left.join(look, [*keys, order], "left").select(*keys, order, *extra, out, *([same] if same else []))
 
 
+def _hot_keys(left: DataFrame, right: DataFrame, pts: DataFrame, keys: list[str], order: str, hot_rows: int):
+    """Keys with more than ``hot_rows`` points, with their point counts (usually none).
+
+    Rows per key over the key columns of both sides bound the points per key from above, so a
+    count of rows (one shuffle of map-side partial counts, no ordering values or records) clears
+    almost every key. Only keys above the bound are counted exactly over their points. Both
+    results hold at most (rows / hot_rows) keys, so collecting them is bounded by construction.
+    """
+    valid = _all_not_null([*keys, order])
+    rows = left.filter(valid).select(*keys).unionByName(right.filter(valid).select(*keys))
+    candidates = (rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+                  .filter(F.col("_n") > F.lit(hot_rows)).drop("_n").collect())
+    if not candidates:
+        return []
+    cand = pts.sparkSession.createDataFrame(candidates, T.StructType([pts.schema[k] for k in keys]))
+    return (
+        pts.join(F.broadcast(cand), keys, "left_semi")
+        .groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+        .filter(F.col("_n") > F.lit(hot_rows))
+        .collect()
+    )
+
+
 def _split_lookup(pts: DataFrame, keys: list[str], order: str, hot_found, hot_rows: int) -> DataFrame:
     """The lookup with hot keys cut into ranges at approximate quantiles of their ordering values."""
     spark = pts.sparkSession
