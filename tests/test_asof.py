@@ -13,7 +13,7 @@ RIGHT = T.StructType([T.StructField("k", T.StringType()), T.StructField("s", T.I
                       T.StructField("v", T.DecimalType(18, 2))])
 
 
-def backward_asof_reference(left, right, keys, order, values=(), *, out="asof"):
+def backward_asof_brute_force(left, right, keys, order, values=(), *, out="asof"):
     """The same lookup as a join on keys with ``right.order < left.order`` and an arg-max.
 
     It builds every (left, earlier right) pair, which is only fit for these small inputs.
@@ -45,7 +45,7 @@ def test_small_cases(spark):
         ("c", 5, Decimal("7.00")),  # the row's own step is never used
     ], RIGHT)
     got = _rows(backward_asof(left, right, ["k"], "s", ["v"], out="a"))
-    assert got == _rows(backward_asof_reference(left, right, ["k"], "s", ["v"], out="a"))
+    assert got == _rows(backward_asof_brute_force(left, right, ["k"], "s", ["v"], out="a"))
     as_map = {(k, s, t): a for k, s, t, a in got}
     assert as_map[("a", 10, "x")] is None
     assert as_map[("a", 20, "y")] == (10, Decimal("1.00"))
@@ -65,7 +65,7 @@ def test_hot_key_split_is_exact(spark):
     right = list({(k, s): (k, s, v) for k, s, v in right}.values())
     L = spark.createDataFrame(left, LEFT)
     R = spark.createDataFrame(right, RIGHT)
-    want = _rows(backward_asof_reference(L, R, ["k"], "s", ["v"], out="a"))
+    want = _rows(backward_asof_brute_force(L, R, ["k"], "s", ["v"], out="a"))
     for hot_rows in (50, 7, 1, 1_000_000):
         assert _rows(backward_asof(L, R, ["k"], "s", ["v"], out="a", hot_rows=hot_rows)) == want
 
@@ -79,7 +79,7 @@ def test_copies_and_repeated_points(spark):
     R = spark.createDataFrame(right, RIGHT)
     got = backward_asof(L, R, ["k"], "s", ["v"], out="a", same="own")
     assert got.columns == ["k", "s", "tag", "a", "own"]
-    assert _rows(got.drop("own")) == _rows(backward_asof_reference(L, R, ["k"], "s", ["v"], out="a"))
+    assert _rows(got.drop("own")) == _rows(backward_asof_brute_force(L, R, ["k"], "s", ["v"], out="a"))
     assert got.count() == len(left)
     own = {(r.k, r.s): (None if r.own is None else (r.own.s, r.own.v)) for r in got.collect()}
     assert own[("a", 20)] == (20, Decimal("2.50")) and own[("a", 10)] == (10, Decimal("1.00"))
