@@ -5,7 +5,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shoplens.operators.asof import backward_asof
+from shoplens.operators.asof import _hot_keys, _points, backward_asof
 
 LEFT = T.StructType([T.StructField("k", T.StringType()), T.StructField("s", T.IntegerType()),
                      T.StructField("tag", T.StringType())])
@@ -84,3 +84,17 @@ def test_copies_and_repeated_points(spark):
     own = {(r.k, r.s): (None if r.own is None else (r.own.s, r.own.v)) for r in got.collect()}
     assert own[("a", 20)] == (20, Decimal("2.50")) and own[("a", 10)] == (10, Decimal("1.00"))
     assert own[("a", 30)] is None and own[("b", 1)] == (1, None)
+
+
+def test_many_rows_few_points_is_not_hot(spark):
+    # key "a" has 800 rows but only 3 points: over a row threshold of 10, yet no range split is needed
+    left = [("a", 20, f"l{i}") for i in range(300)] + [("a", 10, "first"), ("a", 30, "last")]
+    right = [("a", 10, Decimal("1.00"))] * 500 + [("a", 20, Decimal("2.00"))]
+    L = spark.createDataFrame(left, LEFT)
+    R = spark.createDataFrame(right, RIGHT)
+    pts = _points(L, R, ["k"], "s", ["v"])
+    assert _hot_keys(L, R, pts, ["k"], "s", 10) == []
+    assert [r["k"] for r in _hot_keys(L, R, pts, ["k"], "s", 2)] == ["a"]
+    want = _rows(backward_asof_brute_force(L, R, ["k"], "s", ["v"], out="a"))
+    for hot_rows in (10, 2, 1):
+        assert _rows(backward_asof(L, R, ["k"], "s", ["v"], out="a", hot_rows=hot_rows)) == want
