@@ -21,11 +21,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions.dates import TEXT_DAY, TEXT_SECONDS, as_of_literal, day_start_before
-from shoplens.sources.schemas import AUDIT_SCHEMA
+from shoplens.sources.schemas import AUDIT_SCHEMA, STATUS_FAILED, STATUS_OK, STATUS_SKIPPED
 from shoplens.sources.tables import TableSource
 
 PLACEHOLDERS = ("", "None")
 TOTAL_SOURCE, TOTAL_TARGET = "ALL", "ALL_TABLES"
+RUN_QUERY = "ETL_COMPLETE"
 QUERY, SUMMARY = "QUERY", "SUMMARY"
 
 
@@ -170,6 +171,39 @@ def targets_by_size(log: DataFrame) -> DataFrame:
                     F.row_number().over(w).cast("int").alias("size_rank"))
 
 
+def run_outcomes(log: DataFrame) -> DataFrame:
+    """Per calendar day: completed runs and how each source group ended, with rows loaded.
+
+    A run ends with one total row (source ``ALL``, query ``ETL_COMPLETE``); its MES and SAP group
+    statuses are success, failed or skipped. Total rows logged before the status columns existed
+    carry no statuses and are counted in ``runs_without_status``. Over the whole log, so a day
+    with failures stays visible however old it is.
+    """
+    runs = log.filter((F.col("source_type") == TOTAL_SOURCE) & (F.col("query_name") == RUN_QUERY)
+                      & F.col("etl_date").isNotNull())
+
+    def n(col: str, status: str) -> Column:
+        return F.count_if(F.col(col) == status)
+
+    def rows(col: str) -> Column:
+        return F.coalesce(F.sum(col).cast("bigint"), F.lit(0).cast("bigint"))
+
+    return (
+        runs.groupBy(F.date_format("etl_date", TEXT_DAY).alias("run_date"))
+        .agg(
+            F.count(F.lit(1)).alias("runs"),
+            n("mes_status", STATUS_OK).alias("mes_succeeded"), n("mes_status", STATUS_FAILED).alias("mes_failed"),
+            n("mes_status", STATUS_SKIPPED).alias("mes_skipped"),
+            n("sap_status", STATUS_OK).alias("sap_succeeded"), n("sap_status", STATUS_FAILED).alias("sap_failed"),
+            n("sap_status", STATUS_SKIPPED).alias("sap_skipped"),
+            F.count_if(F.col("mes_status").isNull() & F.col("sap_status").isNull()).alias("runs_without_status"),
+            rows("mes_rows").alias("mes_rows"), rows("sap_rows").alias("sap_rows"),
+            rows("row_count").alias("total_rows"),
+        )
+        .orderBy("run_date")
+    )
+
+
 def kpis(log: DataFrame, as_of: Column, days: int = 7) -> DataFrame:
     """One row of headline figures: recent rows, latest run, target count and rows, ran today."""
     recent = recent_rows_raw(log, 50).agg(
@@ -242,6 +276,10 @@ def audit_report(spark, source, as_of=None, days: int = 7) -> DataFrame:
     return report(log, resolve_as_of(log, as_of), days)
 
 
+def audit_run_outcomes(spark, source) -> DataFrame:
+    return run_outcomes(read_log(spark, source))
+
+
 def daily_stats_at_last_load(spark, source) -> DataFrame:
     return audit_daily_stats(spark, source, as_of="last_load")
 
@@ -384,6 +422,23 @@ SELECT (SELECT COUNT(*) FROM ({_RECENT50}) r) AS total_executions,
 """
 
 
+RUN_OUTCOMES_SQL = f"""
+SELECT strftime(etl_date, '%Y-%m-%d') AS run_date, COUNT(*) AS runs,
+       COUNT(*) FILTER (WHERE mes_status = '{STATUS_OK}') AS mes_succeeded,
+       COUNT(*) FILTER (WHERE mes_status = '{STATUS_FAILED}') AS mes_failed,
+       COUNT(*) FILTER (WHERE mes_status = '{STATUS_SKIPPED}') AS mes_skipped,
+       COUNT(*) FILTER (WHERE sap_status = '{STATUS_OK}') AS sap_succeeded,
+       COUNT(*) FILTER (WHERE sap_status = '{STATUS_FAILED}') AS sap_failed,
+       COUNT(*) FILTER (WHERE sap_status = '{STATUS_SKIPPED}') AS sap_skipped,
+       COUNT(*) FILTER (WHERE mes_status IS NULL AND sap_status IS NULL) AS runs_without_status,
+       CAST(COALESCE(SUM(mes_rows), 0) AS BIGINT) AS mes_rows,
+       CAST(COALESCE(SUM(sap_rows), 0) AS BIGINT) AS sap_rows,
+       CAST(COALESCE(SUM(row_count), 0) AS BIGINT) AS total_rows
+FROM etl_summary
+WHERE source_type = 'ALL' AND query_name = 'ETL_COMPLETE' AND etl_date IS NOT NULL
+GROUP BY 1 ORDER BY 1
+"""
+
 SCHEMA_EVOLVE_SQL = """
 SELECT id, timestamp, source_type, query_name, target_table, row_count, etl_date, summary_type, etl_status,
        mes_status, sap_status, mes_rows, sap_rows FROM etl_summary

@@ -22,6 +22,7 @@ from shoplens.sources.schemas import AUDIT_SCHEMA
     (au.audit_targets_by_size, au.TARGETS_BY_SIZE_SQL, False),
     (au.kpis_at_last_load, au.kpis_sql(), False),
     (au.audit_schema_evolve, au.SCHEMA_EVOLVE_SQL, False),
+    (au.audit_run_outcomes, au.RUN_OUTCOMES_SQL, True),
 ])
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_against_sql(spark, data_root, same_rows, job, sql, ordered, scale):
