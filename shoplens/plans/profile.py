@@ -181,24 +181,30 @@ def _order_for(kind: str):
 def approx_top_values(df: DataFrame, column: str, k: int = 20, per_partition: int = 2000) -> DataFrame:
     """The ``k`` most frequent non-NULL values of a very large column, with approximate counts.
 
-    Each partition counts its own values and keeps only its ``per_partition`` most frequent ones;
-    the kept counts are summed per value and the top ``k`` returned. A value missed by a partition
-    occurs there at most (partition rows / per_partition) times, so every count is short of the
-    exact one by less than (non-NULL rows / per_partition), and every value holding at least 1 % of
-    the rows is found. Only the partition summaries are shuffled.
+    Each partition keeps a frequent-values summary of at most ``per_partition`` counters
+    (Misra-Gries): Arrow batches are counted and merged into the counters, and whenever more than
+    ``per_partition`` values are held, the (per_partition + 1)-th largest count is taken off every
+    counter and the values left at zero are dropped. Memory per task is bounded by the counters plus
+    one batch, whatever the number of distinct values, and counts stay exact while a partition has
+    few distinct values. Each kept count is short of the exact one by less than
+    (partition rows / per_partition), so every count is short by less than
+    (non-NULL rows / per_partition) after the summaries are summed per value, and every value
+    holding at least 1 % of the rows is found. Only the partition summaries are shuffled.
     """
     c = _q(column)
     vals = df.select(c.cast("string").alias("value")).filter(F.col("value").isNotNull())
 
     def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = None
+        counts = pd.Series(dtype="int64")
         for b in batches:
             vc = b["value"].value_counts()
-            counts = vc if counts is None else counts.add(vc, fill_value=0)
-        if counts is None or counts.empty:
+            counts = vc if counts.empty else counts.add(vc, fill_value=0)
+            if len(counts) > per_partition:
+                cut = counts.nlargest(per_partition + 1).iloc[-1]
+                counts = counts[counts > cut] - cut
+        if counts.empty:
             return
-        top = counts.sort_values(ascending=False).head(per_partition)
-        yield pd.DataFrame({"value": top.index.astype(object), "count": top.values.astype("int64")})
+        yield pd.DataFrame({"value": counts.index.astype(object), "count": counts.values.astype("int64")})
 
     summaries = vals.mapInPandas(summarize, "value string, count bigint")
     return (summaries.groupBy("value").agg(F.sum("count").cast("bigint").alias("count"))

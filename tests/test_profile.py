@@ -78,3 +78,18 @@ def test_approx_top_values(spark, sf):
     heavy = {v for v, c in exact.items() if c >= 0.01 * n}
     assert heavy <= {r.value for r in got}
     assert [r["count"] for r in got] == sorted((r["count"] for r in got), reverse=True)
+
+
+def test_approx_top_values_bounded_summary(spark):
+    # made-up skewed column: one value holds 30 %, ten values 3 % each, the rest is a long tail of
+    # unique values, so a summary of 40 counters must shed values while it runs
+    n = 20_000
+    rows = [("hot",)] * 6_000 + [(f"warm{i}",) for i in range(10) for _ in range(600)]
+    rows += [(f"tail{i}",) for i in range(n - len(rows))]
+    df = spark.createDataFrame(rows, "component string").repartition(4)
+    got = pr.approx_top_values(df, "component", k=11, per_partition=40).collect()
+    exact = {r[0]: r[1] for r in df.groupBy("component").count().collect()}
+    assert {r.value for r in got} == {"hot", *(f"warm{i}" for i in range(10))}
+    for r in got:
+        assert exact[r.value] - n / 40 <= r["count"] <= exact[r.value]
+    assert got[0].value == "hot"
