@@ -21,7 +21,7 @@ TARGET_PREFIX = "tableau_"
 class Report:
     name: str
     tables: tuple[str, ...]
-    build: Callable[[TableSource], DataFrame]
+    build: Callable[[TableSource, bool], DataFrame]
     description: str
 
     @property
@@ -36,16 +36,23 @@ class Report:
     def target(self) -> str:
         return TARGET_PREFIX + self.name
 
-    def run(self, source: TableSource) -> DataFrame:
-        """The report's DataFrame; raises ``MissingTableError`` when a table it reads is absent."""
+    def run(self, source: TableSource, ordered: bool = True) -> DataFrame:
+        """The report's DataFrame; raises ``MissingTableError`` when a table it reads is absent.
+
+        ``ordered=False`` gives the same rows without the report's final sort, where row order does
+        not matter (a table written by a load): a global sort costs a sampling job and a full
+        range shuffle of the report.
+        """
         for t in self.tables:
             if not source.exists(t):
                 raise MissingTableError(t)
-        return self.build(source)
+        return self.build(source, ordered)
 
 
-def _r(fn) -> Callable[[TableSource], DataFrame]:
-    return lambda src: fn(src.spark, src)
+def _r(fn, sorted_output: bool = False) -> Callable[[TableSource, bool], DataFrame]:
+    if sorted_output:
+        return lambda src, ordered=True: fn(src.spark, src, ordered=ordered)
+    return lambda src, ordered=True: fn(src.spark, src)
 
 
 REPORTS: tuple[Report, ...] = (
@@ -54,14 +61,15 @@ REPORTS: tuple[Report, ...] = (
     Report("mes_material_loss", ("work_orders", "feeds", "bom_components", "operations"),
            _r(material_loss.report_material_loss), "material fed against BOM standard"),
     Report("mes_machine_time_diff", ("work_orders", "work_hours", "operations", "devices", "bom_standard"),
-           _r(time_variance.report_time_variance), "labour and machine time variance"),
+           _r(time_variance.report_time_variance, sorted_output=True), "labour and machine time variance"),
     Report("mes_daily_dispatch", ("work_orders", "floor_assign", "plan_assign", "users"),
-           _r(daily_dispatch.report_daily_dispatch), "floor and planning assignments"),
+           _r(daily_dispatch.report_daily_dispatch, sorted_output=True), "floor and planning assignments"),
     Report("mes_daily_output", ("work_orders", "router_steps", "operations", "step_records", "defect_records",
                                 "batch_records"),
            _r(daily_output.report_daily_output), "daily output per routing step"),
     Report("sap_production_order", production_order.ERP_INPUTS,
-           _r(production_order.report_production_order), "ERP production orders, last three months"),
+           _r(production_order.report_production_order, sorted_output=True),
+           "ERP production orders, last three months"),
 )
 
 
