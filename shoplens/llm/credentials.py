@@ -169,8 +169,9 @@ def redact_text(text: str | None) -> str | None:
 
 
 def redact(docs: DataFrame) -> DataFrame:
-    """``docs`` with the secrets in its text replaced."""
-    return docs.withColumn("text", F.pandas_udf(lambda texts: texts.map(redact_text), "string")("text"))
+    """``docs`` with the secrets in its text replaced, and ``n_chars`` (if there) to match."""
+    clean = docs.withColumn("text", F.pandas_udf(lambda texts: texts.map(redact_text), "string")("text"))
+    return clean.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else clean
 
 
 def find_secrets(docs: DataFrame) -> DataFrame:

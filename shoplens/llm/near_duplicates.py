@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from shoplens.llm.components import components
 from shoplens.llm.quality import SPACES
-from shoplens.llm.staging import stage, table
+from shoplens.llm.staging import broadcast_if_few, stage, table, without
 
 #: Ids of so many documents are broadcast to pick their texts (8 bytes each); more are joined by a shuffle.
 MOST_BROADCAST = 1_000_000
@@ -123,7 +123,7 @@ def near_duplicates(docs: DataFrame, width: int, percent: int) -> DataFrame:
     first = heads.where("n > 0").groupBy("n", "k1", "k2").agg(F.min("doc_id").alias("first"), F.min_by("head", "doc_id").alias("head"))
     first = stage(first, "distinct-sets")
     likely = stage(_possible_partners(first.withColumnRenamed("first", "doc_id"), percent), "likely")
-    chosen = F.broadcast(likely) if likely.count() <= MOST_BROADCAST else likely
+    chosen = broadcast_if_few(likely, MOST_BROADCAST)
     full = docs.select("doc_id", "text").join(chosen, "doc_id", "left_semi").dropDuplicates(["doc_id"])
     full = stage(full.select("doc_id", shingles(F.col("text"), width).alias("shingles")).withColumn("n", F.size("shingles")), "sets")
     named = _links(full, percent).withColumnRenamed("node", "first")
@@ -131,6 +131,14 @@ def near_duplicates(docs: DataFrame, width: int, percent: int) -> DataFrame:
             .select("doc_id", F.col("n").cast("long").alias("n_shingles"), F.coalesce("component", "first", "doc_id").alias("component_id")))
 
 
+def keep_one_of_each(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+    """``docs`` with one document of each family of near-copies, the one with the smallest id."""
+    found = stage(near_duplicates(docs, width, percent), "families")
+    left = without(docs, found.where("component_id != doc_id").select("doc_id"))
+    repeated = found.groupBy("doc_id").count().where("count > 1 and doc_id is not null")
+    return left if repeated.isEmpty() else left.dropDuplicates(["doc_id"])
+
+
 def document_families(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Families of near-copies among all documents: four-word shingles, 85 % overlap."""
     return near_duplicates(table(spark, sf_dir, "documents"), width=4, percent=85)

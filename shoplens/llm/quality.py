@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm.staging import stage, table
+from shoplens.llm.staging import stage, table, without
 
 SPACES = r"[\x20\x09-\x0D]+"
 SYMBOLS = "#*$%&|<>"
@@ -116,9 +116,18 @@ def judge(counted: DataFrame, limits: DataFrame) -> DataFrame:
     return joined.withColumn("base_failed", base_failed()).withColumn("kept", ~F.col("base_failed") & usual).drop(*limits.columns)
 
 
+def judged(docs: DataFrame) -> DataFrame:
+    """Counts and verdict for every row of ``docs`` (doc_id, text, lang, source)."""
+    counted = stage(text_counts(docs.select("doc_id", "text", "lang", "source")), "quality-counts")
+    return judge(counted, thresholds(counted))
+
+
+def keep_good(docs: DataFrame) -> DataFrame:
+    """``docs`` without the documents that the rules reject."""
+    return without(docs, judged(docs).where("not kept").select("doc_id"))
+
+
 def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Word and repetition counts of every document with the verdict of the quality rules."""
-    docs = table(spark, sf_dir, "documents").select("doc_id", "text", "lang", "source")
-    counted = stage(text_counts(docs), "quality-counts")
-    return judge(counted, thresholds(counted)).select(
+    return judged(table(spark, sf_dir, "documents")).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "lang", "source")

@@ -25,7 +25,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm.staging import stage, table
+from shoplens.llm.staging import broadcast_if_few, stage, table
 
 LENGTH = 200
 PIECE = 48
@@ -217,7 +217,7 @@ def find_repeats(docs: DataFrame) -> DataFrame:
     rows = stage(body.mapInPandas(_piece_rows, "doc_id long, low int, high int, piece long"), "pieces")
     twice = rows.groupBy("piece").agg(F.count("*").alias("n")).where("n > 1").select("piece")
     runs = stage(rows.join(twice, "piece").groupBy("doc_id").agg(F.collect_set(F.struct("low", "high", "piece")).alias("runs")), "piece-runs")
-    chosen = F.broadcast(runs) if runs.count() <= MOST_BROADCAST else runs
+    chosen = broadcast_if_few(runs, MOST_BROADCAST)
     parts = body.join(chosen, "doc_id").mapInPandas(_stretches, "doc_id long, piece long, low int, stretch binary")
     parts = stage(parts.withColumn("k1", F.xxhash64("stretch", F.length("stretch"))), "stretches")
     alike = parts.groupBy("piece", "k1").agg(F.count("*").alias("n"), F.first("stretch").alias("stretch"))
@@ -236,7 +236,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
             yield pd.DataFrame({"doc_id": batch["doc_id"], "n_bytes": [len(t) for t in texts], "n_spans": [g for _, g in done], "kept": [k for k, _ in done]})
 
     runs = stage(find_repeats(docs), "repeats")
-    chosen = F.broadcast(runs) if runs.count() <= MOST_BROADCAST else runs
+    chosen = broadcast_if_few(runs, MOST_BROADCAST)
     return docs.select("doc_id", "text").join(chosen, "doc_id", "left").mapInPandas(cut, "doc_id long, n_bytes long, n_spans long, kept binary")
 
 

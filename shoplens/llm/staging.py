@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shoplens.sources import storage
 
@@ -25,5 +26,15 @@ def stage(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def broadcast_if_few(df: DataFrame, most: int) -> DataFrame:
+    """``df`` (staged) marked for broadcast if it has at most ``most`` rows; otherwise Spark joins it by a shuffle."""
+    return F.broadcast(df) if df.count() <= most else df
+
+
+def without(docs: DataFrame, ids: DataFrame, most: int = 1_000_000) -> DataFrame:
+    """``docs`` without the rows whose doc_id is among ``ids`` (doc_id); rows without an id stay."""
+    return docs.join(broadcast_if_few(stage(ids, "dropped"), most), "doc_id", "left_anti").select(*docs.columns)
+
+
 def table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{sf_dir.rstrip('/')}/{name}.parquet")
