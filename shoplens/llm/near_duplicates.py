@@ -33,8 +33,8 @@ from shoplens.llm.staging import broadcast_if_few, stage, table, without
 #: Ids of so many documents are broadcast to pick their texts (8 bytes each); more are joined by a shuffle.
 MOST_BROADCAST = 1_000_000
 #: Pairs across components that are joined at once, as a multiple of the prefix tokens; above it another pivot round goes first.
-FEW_PAIRS = 4
-MOST_ROUNDS = 4
+FEW_PAIRS = 0.2
+MOST_ROUNDS = 6
 
 
 def shingles(text: Column, width: int) -> Column:
@@ -65,16 +65,17 @@ def _possible_partners(sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _keys(sets: DataFrame, percent: int) -> DataFrame:
-    """Adaptive prefixes: doc_id, n, h, own (tokens no other document has) and need (prefix tokens a pair must share)."""
+    """Adaptive prefixes: doc_id, n, h and its place in the order, own (tokens no other document has), need (tokens a pair must share)."""
     tokens = sets.select("doc_id", "n", F.explode("shingles").alias("h"))
     common = tokens.groupBy("h").agg(F.count("*").alias("df")).where("df > 1")
     per_doc = tokens.join(common, "h").groupBy("doc_id", "n").agg(F.sort_array(F.collect_list(F.struct("df", "h"))).alias("shared"))
     per_doc = per_doc.where(f"size(shared) >= {_needed('n', percent)}")  # bounded by the document's own length
     per_doc = per_doc.withColumn("own", F.expr("n - size(shared)")).withColumn("room", F.expr(f"n - {_needed('n', percent)} + 1 - own"))
     cost = F.expr("aggregate(slice(shared, 1, greatest(room, 0)), 0D, (a, x) -> a + x.df)")
-    per_doc = per_doc.withColumn("need", 1 + F.floor(F.log2(1 + cost / 256)).cast("int"))
+    per_doc = per_doc.withColumn("need", 1 + F.floor(F.log2(1 + cost / 4096)).cast("int"))
     longer = F.expr("slice(shared, 1, greatest(room + need - 1, 0))")
-    return per_doc.select("doc_id", "n", "own", "need", F.explode(longer).alias("k")).select("doc_id", "n", "own", "need", F.col("k.h").alias("h"))
+    placed = per_doc.select("doc_id", "n", "own", "need", F.posexplode(longer).alias("at", "k"))
+    return placed.select("doc_id", "n", "own", "need", F.col("k.h").alias("h"), (F.col("own") + F.col("at") + 1).alias("place"))
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -107,10 +108,13 @@ def _links(sets: DataFrame, percent: int) -> DataFrame:
         edges = stage(found if edges is None else edges.union(found), "links")
         found = components(edges).withColumnsRenamed({"node": "doc_id", "component": "c"})
         labelled = keys.join(found, "doc_id", "left").withColumn("component", F.coalesce("c", "doc_id")).drop("c")
-    a = open_keys.select("h", F.col("doc_id").alias("u"), "n", F.col("need").alias("need_u"), F.col("component").alias("cu"))
-    b = open_keys.select("h", F.col("doc_id").alias("v"), F.col("n").alias("m"), F.col("need").alias("need_v"), F.col("component").alias("cv"))
-    pairs = a.join(b, "h").where(f"cu < cv and {near}").groupBy("u", "v", "need_u", "need_v").agg(
-        F.count("*").alias("shared")).where("shared >= least(need_u, need_v)")
+    # the sizes of a pair fix its overlap, and with it how late its first common tokens can come in either set
+    a = open_keys.select("h", F.col("doc_id").alias("u"), "n", F.expr("n - place").alias("behind_u"), F.col("need").alias("need_u"), F.col("component").alias("cu"))
+    b = open_keys.select("h", F.col("doc_id").alias("v"), F.col("n").alias("m"), F.expr("n - place").alias("behind_v"), F.col("need").alias("need_v"), F.col("component").alias("cv"))
+    overlap = f"ceil({percent} * (n + m) / {100 + percent})"
+    early = f"least(behind_u, behind_v) >= {overlap} - least(need_u, need_v)"
+    pairs = a.alias("a").join(b.alias("b"), F.expr(f"a.h = b.h and cu < cv and {near} and {early}"))
+    pairs = pairs.groupBy("u", "v", "need_u", "need_v").agg(F.count("*").alias("shared")).where("shared >= least(need_u, need_v)")
     found = _verified(pairs.select("u", "v"), sets, percent)
     return components(stage(found if edges is None else edges.union(found), "links"))
 
