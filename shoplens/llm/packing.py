@@ -17,8 +17,10 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections import deque
 from collections.abc import Iterable, Iterator
+from functools import cache
 
 import pandas as pd
 from pyspark import TaskContext
@@ -43,7 +45,8 @@ PIECES = ("doc_id long, start long, length long, doc_tokens long, sequence_id lo
 class WordTokens:
     """Token ids, as little-endian 32-bit bytes, of texts; words seen before are looked up.
 
-    Valid for tokenizers whose tokens never span spaces or line feeds.
+    Valid for tokenizers that ignore case and whose tokens never span spaces, line feeds, or a word and the
+    punctuation behind it.
     """
 
     def __init__(self, path: str):
@@ -56,11 +59,21 @@ class WordTokens:
         """Tokenize the words of ``texts`` that aren't known yet, all at once."""
         if len(self.known) > CACHED_WORDS:
             self.known = {"": b""}
-        new = list({w for t in texts for w in t.replace("\n", " ").split(" ")} - self.known.keys())
-        for k in range(0, len(new), 20_000):
-            part = new[k:k + 20_000]
+        new = {w for t in texts for w in t.replace("\n", " ").split(" ")} - self.known.keys()
+        cores = {w: self._core(w) for w in new}
+        missing = list(({c for c, _ in cores.values()} | {e for _, e in cores.values()}) - self.known.keys())
+        for k in range(0, len(missing), 20_000):
+            part = missing[k:k + 20_000]
             for word, e in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                self.known[word] = b"".join(i.to_bytes(4, "little") for i in e.ids)
+                self.known[word] = array("I", e.ids).tobytes()
+        for word, (core, end) in cores.items():
+            self.known[word] = self.known[core] + self.known[end]
+
+    @staticmethod
+    def _core(word: str) -> tuple[str, str]:
+        """A plain word in lower case and the full stop or comma behind it, which are separate tokens; other words whole."""
+        core, end = (word[:-1], word[-1]) if word[-1] in ".,:;" else (word, "")
+        return (core.lower(), end) if core.isascii() and core.isalpha() else (core, end) if core.isalpha() else (word, "")
 
     def sentences(self, text: str) -> Iterator[bytes]:
         look = self.known.__getitem__
@@ -68,6 +81,12 @@ class WordTokens:
             yield b"".join(map(look, s.split(" ")))
 
 
+@cache
+def word_tokens(path: str) -> WordTokens:
+    """The one ``WordTokens`` of this process: the tasks of an executor's worker share what it has learned."""
+    return WordTokens(path)
+
+
 def cut_points(sentences: Iterable[int], total: int) -> list[tuple[int, int]]:
     """Cut points (position, penalty) inside a document of ``total`` tokens: spaced sentence ends, and points inside long sentences."""
     points, last, at = [], 0, 0
@@ -180,7 +199,7 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int, size: int = SIZE) -> Data
     end = end_id.to_bytes(4, "little")
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        words = WordTokens(tokenizer)
+        words = word_tokens(tokenizer)
         first = TaskContext.get().partitionId() << 40
 
         def tokenized():
