@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 # Dates before this instant are placeholders written by the source system (the smallest date its
 # DATETIME type can hold); they are shown as NULL.
-SENTINEL_FLOOR = dt.datetime(1753, 1, 1)
+SENTINEL_FLOOR = "1753-01-01 00:00:00"
 
 TEXT_SECONDS = "yyyy-MM-dd HH:mm:ss"
 TEXT_DAY = "yyyy-MM-dd"
@@ -31,8 +31,11 @@ def day_boundaries(start: Column | str, end: Column | str) -> Column:
 
 
 def as_text(c: Column | str, fmt: str = TEXT_SECONDS) -> Column:
-    """Timestamp as text; fractions of a second are dropped; NULL stays NULL."""
-    return F.date_format(_c(c), fmt)
+    """Timestamp as text, cut to the length of ``fmt`` (seconds or day); NULL stays NULL.
+
+    A cast keeps wall-clock times as they are; formatting would move those in a daylight-saving gap.
+    """
+    return F.substring(_c(c).cast("string"), 1, len(fmt))
 
 
 def months_before(as_of: Column, months: int) -> Column:
@@ -49,4 +52,4 @@ def as_of_literal(as_of: dt.datetime | None) -> Column:
     """A run time parameter as a column; the current time when not given."""
     if as_of is None:
         return F.localtimestamp()
-    return F.lit(as_of).cast("timestamp_ntz")
+    return F.lit(as_of.isoformat(sep=" ")).cast("timestamp_ntz")  # as text: a datetime would pass through the machine's time zone

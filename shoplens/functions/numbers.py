@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 DEC = "decimal(18,2)"
 
 # A decimal number written as text: optional sign, digits with an optional point, optional exponent.
-DECIMAL_TEXT = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_TEXT = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def _c(c: Column | str) -> Column:

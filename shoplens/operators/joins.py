@@ -23,10 +23,11 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DIM_MAX_ROWS) -> DataFrame
     """``df`` with a broadcast hint when it holds at most ``max_rows`` rows, else ``df`` unchanged.
 
     The outcome is remembered per plan and set of input files, so a dimension used by several
-    joins of one run is counted once.
+    joins of one run is counted once. A table without files (JDBC) can grow unseen and is counted each time.
     """
     try:
-        key = (df.semanticHash(), tuple(sorted(df.inputFiles())), max_rows)
+        files = tuple(sorted(df.inputFiles()))
+        key = (df.semanticHash(), files, max_rows) if files else None
     except Exception:
         key = None
     small = _checked.get(key) if key is not None else None

@@ -20,7 +20,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shoplens.functions.dates import TEXT_DAY, TEXT_SECONDS, as_of_literal, day_start_before
+from shoplens.functions.dates import TEXT_DAY, TEXT_SECONDS, as_of_literal, as_text, day_start_before
 from shoplens.sources.schemas import AUDIT_SCHEMA, STATUS_FAILED, STATUS_OK, STATUS_SKIPPED
 from shoplens.sources.tables import TableSource
 
@@ -70,7 +70,7 @@ def daily_stats(log: DataFrame, as_of: Column, days: int = 7, queries_only: bool
     if queries_only:
         rows = rows.filter(F.col("summary_type") == QUERY)
     return (
-        rows.groupBy(F.date_format("etl_date", TEXT_DAY).alias("execution_date"))
+        rows.groupBy(as_text("etl_date", TEXT_DAY).alias("execution_date"))
         .agg(
             F.count(F.lit(1)).alias("total_executions"),
             F.count_if(F.col("source_type") == "MES").alias("mes_executions"),
@@ -95,7 +95,7 @@ def _recent(log: DataFrame, eligible: Column, n: int) -> DataFrame:
 
 def _present(df: DataFrame) -> DataFrame:
     return df.select("timestamp", "source_type", "query_name", "target_table", "row_count",
-                     F.date_format("etl_date", TEXT_SECONDS).alias("etl_date"))
+                     as_text("etl_date", TEXT_SECONDS).alias("etl_date"))
 
 
 def recent_loads_raw(log: DataFrame, n: int = 10) -> DataFrame:
@@ -154,7 +154,7 @@ def latest_per_target(log: DataFrame, queries_only: bool = True) -> DataFrame:
         per_time.filter(F.col("elig") == 1)
         .groupBy("target_table")
         .agg(F.max("etl_date").alias("latest"), F.max_by("mx", "etl_date").alias("total_rows"))
-        .select("target_table", F.date_format("latest", TEXT_SECONDS).alias("last_updated"),
+        .select("target_table", as_text("latest", TEXT_SECONDS).alias("last_updated"),
                 F.col("total_rows").cast("int").alias("total_rows"))
     )
 
@@ -189,7 +189,7 @@ def run_outcomes(log: DataFrame) -> DataFrame:
         return F.coalesce(F.sum(col).cast("bigint"), F.lit(0).cast("bigint"))
 
     return (
-        runs.groupBy(F.date_format("etl_date", TEXT_DAY).alias("run_date"))
+        runs.groupBy(as_text("etl_date", TEXT_DAY).alias("run_date"))
         .agg(
             F.count(F.lit(1)).alias("runs"),
             n("mes_status", STATUS_OK).alias("mes_succeeded"), n("mes_status", STATUS_FAILED).alias("mes_failed"),
@@ -208,12 +208,12 @@ def kpis(log: DataFrame, as_of: Column, days: int = 7) -> DataFrame:
     """One row of headline figures: recent rows, latest run, target count and rows, ran today."""
     recent = recent_rows_raw(log, 50).agg(
         F.count(F.lit(1)).alias("total_executions"),
-        F.date_format(F.max("etl_date"), TEXT_SECONDS).alias("latest_execution"))
+        as_text(F.max("etl_date"), TEXT_SECONDS).alias("latest_execution"))
     targets = latest_per_target(log, queries_only=False).agg(
         F.count(F.lit(1)).alias("unique_tables"),
         F.coalesce(F.sum("total_rows").cast("bigint"), F.lit(0).cast("bigint")).alias("total_rows"))
     today = daily_stats(log, as_of, days, queries_only=True).agg(
-        F.coalesce(F.max(F.col("execution_date") == F.date_format(as_of, TEXT_DAY)), F.lit(False)).alias("ran_today"))
+        F.coalesce(F.max(F.col("execution_date") == as_text(as_of, TEXT_DAY)), F.lit(False)).alias("ran_today"))
     u = recent.unionByName(targets, allowMissingColumns=True).unionByName(today, allowMissingColumns=True)
     return u.agg(
         F.max("total_executions").cast("bigint").alias("total_executions"),

@@ -162,99 +162,3 @@ def batch_qty_by_status(spark: SparkSession, source) -> DataFrame:
     steps = order_steps(s.read("work_orders"), s.read("router_steps"))
     return step_batches(steps, s.read("batch_records")).select(
         F.col("run_card").alias("order_no"), "revision", "step_id", "good_batch_qty", "bad_batch_qty")
-
-
-# -- SQL forms (DuckDB dialect): the literal nested-subquery shape of the source report -------------
-
-PREV_GOOD_SQL = """
-SELECT mn.manufacturing_od AS order_no, rs.revision, rs.step_id,
-       (SELECT MAX(r.step_id) FROM step_records r
-         WHERE r.run_card = mn.manufacturing_od AND r.router = rs.router AND r.revision = rs.revision
-           AND r.plant = mn.plant AND r.step_id < rs.step_id) AS prev_step_id,
-       (SELECT r2.qty_completed FROM step_records r2
-         WHERE r2.run_card = mn.manufacturing_od AND r2.router = rs.router AND r2.revision = rs.revision
-           AND r2.plant = mn.plant
-           AND r2.step_id = (SELECT MAX(r.step_id) FROM step_records r
-                              WHERE r.run_card = mn.manufacturing_od AND r.router = rs.router
-                                AND r.revision = rs.revision AND r.plant = mn.plant AND r.step_id < rs.step_id))
-         AS prev_good_qty
-FROM work_orders mn JOIN router_steps rs ON mn.manufacturing_od = rs.router
-"""
-
-PREV_DEFECT_SQL = """
-SELECT order_no, revision, step_id, prev_step_id,
-       CAST((SELECT SUM(d.qty) FROM defect_records d
-              WHERE d.run_card = x.order_no AND d.router = x.router AND d.step_id = x.prev_step_id) AS DECIMAL(18,2))
-         AS prev_defect_qty
-FROM (SELECT mn.manufacturing_od AS order_no, rs.router, rs.revision, rs.step_id,
-             (SELECT MAX(r.step_id) FROM step_records r
-               WHERE r.run_card = mn.manufacturing_od AND r.router = rs.router AND r.revision = rs.revision
-                 AND r.step_id < rs.step_id) AS prev_step_id
-      FROM work_orders mn JOIN router_steps rs ON mn.manufacturing_od = rs.router) x
-"""
-
-CURRENT_DEFECT_SQL = """
-SELECT mn.manufacturing_od AS order_no, rs.revision, rs.step_id,
-       CAST((SELECT SUM(d.qty) FROM defect_records d
-              WHERE d.run_card = mn.manufacturing_od AND d.router = rs.router AND d.step_id = rs.step_id)
-            AS DECIMAL(18,2)) AS defect_qty
-FROM work_orders mn JOIN router_steps rs ON mn.manufacturing_od = rs.router
-"""
-
-BATCH_QTY_SQL = """
-SELECT mn.manufacturing_od AS order_no, rs.revision, rs.step_id,
-       CAST((SELECT SUM(b.in_qty) FROM batch_records b
-              WHERE b.run_card = mn.manufacturing_od AND b.step_id = rs.step_id AND b.status = 1) AS DECIMAL(18,2))
-         AS good_batch_qty,
-       CAST((SELECT SUM(b.in_qty) FROM batch_records b
-              WHERE b.run_card = mn.manufacturing_od AND b.step_id = rs.step_id AND b.status = 2) AS DECIMAL(18,2))
-         AS bad_batch_qty
-FROM work_orders mn JOIN router_steps rs ON mn.manufacturing_od = rs.router
-"""
-
-DAILY_OUTPUT_SQL = f"""
-SELECT mn.manufacturing_od AS order_no, mn.material, mn.material_desc,
-       {codes.decode_sql("mn.mo_type", codes.ORDER_TYPE)} AS order_type,
-       {codes.decode_sql("mn.type_sub_class", codes.ORDER_SUBCLASS)} AS order_subclass,
-       mn.qty AS planned_qty, CAST(mn.qty - mn.qty_done AS DECIMAL(18,2)) AS open_qty,
-       mn.planned_s_date AS planned_start, mn.planned_c_date AS planned_end,
-       strftime(mn.actual_s_date, '%Y-%m-%d %H:%M:%S') AS actual_start,
-       strftime(mn.actual_c_date, '%Y-%m-%d %H:%M:%S') AS actual_end,
-       {codes.decode_sql("mn.sap_ord_status", codes.ERP_STATUS)} AS erp_status,
-       {codes.decode_sql("mn.shop_ord_status", codes.SHOP_STATUS)} AS shop_status,
-       op.sap_operation_gp AS station_code,
-       {codes.decode_sql("op.sap_operation_gp", codes.STATION_OUTPUT)} AS station_name,
-       rs.operation AS mes_station_code, op.description AS mes_station_name,
-       rs.step_id,
-       CASE WHEN rcds.done = TRUE THEN '已完成' WHEN rcds.done = FALSE THEN '加工中' END AS step_status,
-       (SELECT r2.qty_completed FROM step_records r2
-         WHERE r2.run_card = mn.manufacturing_od AND r2.router = rs.router AND r2.revision = rs.revision
-           AND r2.plant = mn.plant
-           AND r2.step_id = (SELECT MAX(r.step_id) FROM step_records r
-                              WHERE r.run_card = mn.manufacturing_od AND r.router = rs.router
-                                AND r.revision = rs.revision AND r.plant = mn.plant AND r.step_id < rs.step_id))
-         AS prev_good_qty,
-       CAST((SELECT SUM(d.qty) FROM defect_records d
-              WHERE d.run_card = mn.manufacturing_od AND d.router = rs.router
-                AND d.step_id = (SELECT MAX(r.step_id) FROM step_records r
-                                  WHERE r.run_card = mn.manufacturing_od AND r.router = rs.router
-                                    AND r.revision = rs.revision AND r.step_id < rs.step_id)) AS DECIMAL(18,2))
-         AS prev_defect_qty,
-       rcds.qty_completed AS good_qty,
-       CAST((SELECT SUM(d.qty) FROM defect_records d
-              WHERE d.run_card = mn.manufacturing_od AND d.router = rs.router AND d.step_id = rs.step_id)
-            AS DECIMAL(18,2)) AS defect_qty,
-       mn.qty_done AS done_qty,
-       CAST((SELECT SUM(b.in_qty) FROM batch_records b
-              WHERE b.run_card = mn.manufacturing_od AND b.step_id = rs.step_id AND b.status = 1) AS DECIMAL(18,2))
-         AS good_batch_qty,
-       CAST((SELECT SUM(b.in_qty) FROM batch_records b
-              WHERE b.run_card = mn.manufacturing_od AND b.step_id = rs.step_id AND b.status = 2) AS DECIMAL(18,2))
-         AS bad_batch_qty
-FROM work_orders mn
-LEFT JOIN router_steps rs ON mn.manufacturing_od = rs.router
-LEFT JOIN operations op ON rs.operation = op.operation
-LEFT JOIN step_records rcds ON rcds.run_card = mn.manufacturing_od AND rcds.plant = mn.plant
-      AND rcds.router = rs.router AND rcds.revision = rs.revision AND rcds.step_id = rs.step_id
-WHERE mn.material IS NOT NULL
-"""

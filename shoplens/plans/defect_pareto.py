@@ -39,7 +39,8 @@ def one_row_per_defect(defects: DataFrame) -> DataFrame:
 def station_defects(wo: DataFrame, rs: DataFrame, ops: DataFrame, defects: DataFrame) -> DataFrame:
     """Defect rows with plant and station_key."""
     d = one_row_per_defect(defects)
-    steps = rs.select(F.col("router").alias("s_router"), F.col("step_id").alias("s_step"), "operation").distinct()
+    steps = rs.select(F.col("router").alias("s_router"), F.col("step_id").alias("s_step"), "operation").groupBy(
+        "s_router", "s_step").agg(F.min("operation").alias("operation"))  # revisions may differ; one operation per step
     orders = wo.select(F.col("manufacturing_od").alias("o_order"), F.col("plant"))
     op = broadcast_if_small(ops.select(F.col("operation").alias("m_operation"), F.col("plant").alias("m_plant"),
                                        F.col("sap_operation_gp").alias("m_gp")))
@@ -84,7 +85,7 @@ WITH d AS (
 s AS (
   SELECT wo.plant, COALESCE(o.sap_operation_gp, rs.operation) AS station_key, d.ng_code, d.qty
   FROM d
-  LEFT JOIN (SELECT DISTINCT router, step_id, operation FROM router_steps) rs
+  LEFT JOIN (SELECT router, step_id, MIN(operation) AS operation FROM router_steps GROUP BY ALL) rs
          ON d.router = rs.router AND d.step_id = rs.step_id
   LEFT JOIN work_orders wo ON d.run_card = wo.manufacturing_od
   LEFT JOIN operations o ON rs.operation = o.operation AND wo.plant = o.plant

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shoplens.functions.dates import TEXT_DAY
+from shoplens.functions.dates import TEXT_DAY, as_text
 from shoplens.functions.nulls import null_cells
 from shoplens.sources.tables import TableSource
 
@@ -139,7 +139,7 @@ def dist_numeric(df: DataFrame, column: str, limit: int = DEFAULT_LIMIT) -> Data
 def dist_date(df: DataFrame, column: str, limit: int = DEFAULT_LIMIT) -> DataFrame:
     """One bucket per calendar day, earliest ``limit`` days."""
     c = _q(column)
-    return (df.filter(c.isNotNull()).groupBy(F.date_format(c, TEXT_DAY).alias("value"))
+    return (df.filter(c.isNotNull()).groupBy(as_text(c, TEXT_DAY).alias("value"))
             .agg(F.count(F.lit(1)).alias("count")).orderBy(F.col("value").asc()).limit(limit))
 
 

@@ -93,8 +93,8 @@ ERP_TABLES: dict[str, T.StructType] = {
 # The ETL audit log: one row per loaded report and one summary row per run.
 AUDIT_SCHEMA = _schema(
     ("id", L), ("timestamp", TS), ("source_type", S), ("query_name", S), ("target_table", S),
-    ("row_count", I), ("etl_date", TS), ("summary_type", S), ("etl_status", S), ("mes_status", S),
-    ("sap_status", S), ("mes_rows", I), ("sap_rows", I),
+    ("row_count", L), ("etl_date", TS), ("summary_type", S), ("etl_status", S), ("mes_status", S),
+    ("sap_status", S), ("mes_rows", L), ("sap_rows", L),
 )
 
 # Columns added to the audit log after its first version; older rows lack them.

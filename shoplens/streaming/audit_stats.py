@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shoplens.functions.dates import TEXT_DAY
+from shoplens.functions.dates import TEXT_DAY, as_text
 from shoplens.sources.schemas import AUDIT_SCHEMA
 from shoplens.streaming import upserts
 
@@ -29,7 +29,7 @@ def audit_stream(spark: SparkSession, folder: str, files_per_batch: int | None =
 
 def daily_stats_stream(rows: DataFrame) -> DataFrame:
     return rows.filter(F.col("etl_date").isNotNull()).groupBy(
-        F.date_format("etl_date", TEXT_DAY).alias("execution_date")).agg(
+        as_text("etl_date", TEXT_DAY).alias("execution_date")).agg(
         F.count(F.lit(1)).alias("total_executions"),
         F.count_if(F.col("source_type") == "MES").alias("mes_executions"),
         F.count_if(F.col("source_type") == "SAP").alias("sap_executions"),

@@ -101,6 +101,11 @@ def assert_same_rows(df, folder: str, sql: str, ordered: bool = False):
     assert not bad, bad[:5]
 
 
+@pytest.fixture(scope="session", name="duck_rows")
+def duck_rows_fixture():
+    return duck_rows
+
+
 @pytest.fixture(scope="session")
 def same_rows():
     return assert_same_rows

@@ -3,7 +3,6 @@
 import pytest
 
 from shoplens.plans import profile as pr
-from conftest import duck_rows
 
 
 def test_preview(spark, sf, same_rows):
@@ -15,7 +14,7 @@ def test_preview(spark, sf, same_rows):
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_counts(spark, data_root, same_rows, scale):
+def test_counts(spark, data_root, same_rows, scale, duck_rows):
     folder = f"{data_root}/{scale}"
     same_rows(pr.profile_row_count(spark, folder), folder, pr.row_count_sql())
     got = {r.table_name: r.null_cells for r in pr.profile_null_counts(spark, folder).collect()}
@@ -26,7 +25,7 @@ def test_counts(spark, data_root, same_rows, scale):
 
 
 @pytest.mark.parametrize("approx", [False, True])
-def test_column_stats(spark, sf, approx):
+def test_column_stats(spark, sf, approx, duck_rows):
     df = pr.column_stats(spark.read.parquet(f"{sf}/work_hours.parquet"), approx=approx)
     rows = df.collect()
     assert [r.ordinal_position for r in rows] == list(range(1, 16))

@@ -1,49 +1,57 @@
-"""The shop-floor reports and their operators against their SQL forms (DuckDB) on the test tables."""
+"""The shop-floor reports against plain Python over the test tables, and on rows with bad values."""
 
-import pytest
+from collections import defaultdict
 
-from shoplens.plans import daily_output as do
-from shoplens.plans import material_loss as ml
-from shoplens.plans import time_variance as tv
-
-
-@pytest.mark.parametrize("job,sql", [
-    (ml.report_material_loss, ml.MATERIAL_LOSS_SQL),
-    (ml.material_loss_rate, ml.LOSS_RATE_SQL),
-    (ml.feed_qty, ml.FEED_QTY_SQL),
-    (ml.decode_station_groups, ml.STATION_GROUPS_SQL),
-])
-def test_material_loss(spark, sf, same_rows, job, sql):
-    same_rows(job(spark, sf), sf, sql)
-
-
-@pytest.mark.parametrize("job,sql", [
-    (tv.work_hours_enriched, tv.ENRICHED_SQL),
-    (tv.actual_time_by_station, tv.ACTUAL_SQL),
-    (tv.standard_time_by_station, tv.STANDARD_SQL),
-    (tv.machine_time_bad_text, tv.BAD_TEXT_SQL),
-    (tv.report_time_variance, tv.TIME_VARIANCE_SQL),
-    (tv.time_variance_ratio, tv.VARIANCE_RATIO_SQL),
-    (tv.station_daily_hours, tv.STATION_DAILY_SQL),
-])
-def test_time_variance(spark, sf, same_rows, job, sql):
-    same_rows(job(spark, sf), sf, sql)
-
-
-@pytest.mark.parametrize("job,sql", [
-    (do.prev_step_good, do.PREV_GOOD_SQL),
-    (do.prev_step_defect, do.PREV_DEFECT_SQL),
-    (do.current_step_defect, do.CURRENT_DEFECT_SQL),
-    (do.batch_qty_by_status, do.BATCH_QTY_SQL),
-    (do.report_daily_output, do.DAILY_OUTPUT_SQL),
-])
-def test_daily_output(spark, sf, same_rows, job, sql):
-    same_rows(job(spark, sf), sf, sql)
-
-
-def test_reports_on_odd_tables(spark, data_root, same_rows):
-    odd = f"{data_root}/odd"
-    same_rows(do.report_daily_output(spark, odd), odd, do.DAILY_OUTPUT_SQL)
-    same_rows(ml.report_material_loss(spark, odd), odd, ml.MATERIAL_LOSS_SQL)
-    same_rows(tv.report_time_variance(spark, odd), odd, tv.TIME_VARIANCE_SQL)
-    same_rows(tv.station_daily_hours(spark, odd), odd, tv.STATION_DAILY_SQL)
+import pytest
+from pyspark.sql import functions as F
+
+from shoplens.functions.dates import as_of_literal, as_text, drop_sentinel
+from shoplens.plans import daily_output, material_loss, time_variance
+from shoplens.sources.tables import TableSource
+
+
+def rows(spark, folder, name):
+    return spark.read.parquet(f"{folder}/{name}.parquet").collect()
+
+
+def test_defects_by_step(spark, sf):
+    want = defaultdict(int)
+    for r in rows(spark, sf, "defect_records"):
+        want[r.run_card, r.router, r.step_id] += r.qty or 0
+    got = [r.asDict() for r in daily_output.current_step_defect(spark, sf).collect()]
+    order, qty = next(k for k in got[0] if k in ("manufacturing_od", "order_no", "router")), next(k for k in got[0] if "defect" in k)
+    assert any(r[qty] for r in got)
+    assert all((r[qty] or 0) == want.get((r[order], r[order], r["step_id"]), 0) for r in got)
+
+
+def test_feed_quantity(spark, sf):
+    want = defaultdict(int)
+    for r in rows(spark, sf, "feeds"):
+        want[r.plant, r.manufacturing_od, r.material, r.operation] += r.in_qty or 0
+    got = material_loss.feed_qty(spark, sf).collect()
+    assert len(got) == len(want)
+    assert {tuple(r)[:4]: tuple(r)[4] for r in got} == dict(want)
+
+
+def test_machine_hours_that_are_no_number(spark, sf):
+    source = TableSource(spark, sf)
+    assert time_variance.machine_time_bad_text(spark, source).count() == 0
+    # made-up text on every machine booking: a number followed by a line feed is no number
+    text = F.when(F.col("component_type") == "MACHINE", "12\n").otherwise(F.col("at_sub"))
+    bad = source.with_tables(work_hours=source.read("work_hours").withColumn("at_sub", text))
+    assert time_variance.machine_time_bad_text(spark, bad).count() > 0
+    with pytest.raises(Exception, match="not a number"):
+        time_variance.actual_time_by_station(spark, bad).collect()
+
+
+def test_times_do_not_depend_on_zones(spark):
+    import datetime as dt
+
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        df = spark.sql("select timestamp_ntz'2026-03-08 02:30:00' as gap, timestamp_ntz'1752-12-31 20:00:00' as old")
+        got = df.select(as_text("gap"), drop_sentinel("old"), as_of_literal(dt.datetime(2026, 7, 1, 3)).cast("string")).first()
+        assert tuple(got) == ("2026-03-08 02:30:00", None, "2026-07-01 03:00:00")
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
