@@ -27,7 +27,7 @@ DOMAINS = ("good", "poor", "toxic")
 TARGETS = {"good": 0.96, "poor": 0.03, "toxic": 0.01}
 #: Labelled documents that the classifier is trained on, at most.
 MOST_LABELLED = 12_000
-FEATURES = 1 << 18
+FEATURES = 1 << 16
 BREAKS = r"[\x20\x09-\x0D.,]+"
 STEPS = 30
 CLOSE = 1e-3
