@@ -27,7 +27,7 @@ DOMAINS = ("good", "poor", "toxic")
 TARGETS = {"good": 0.96, "poor": 0.03, "toxic": 0.01}
 #: Labelled documents that the classifier is trained on, at most.
 MOST_LABELLED = 12_000
-FEATURES = 1 << 16
+FEATURES = 1 << 15
 BREAKS = r"[\x20\x09-\x0D.,]+"
 STEPS = 30
 CLOSE = 1e-3
@@ -56,7 +56,8 @@ def score(docs: DataFrame, labels: DataFrame) -> DataFrame:
         shares = [float(k in seen) if seen else 1 / len(DOMAINS) for k in range(len(DOMAINS))]
         return words.select("doc_id", tokens, F.array(*map(F.lit, shares)).alias("p"))
     # the L1 penalty leaves the few words that mark a domain, where L2 would learn the labelled texts by heart
-    model = LogisticRegression(family="multinomial", regParam=3e-4, elasticNetParam=1.0, maxIter=50, standardization=False).fit(train)
+    model = LogisticRegression(family="multinomial", regParam=3e-4, elasticNetParam=1.0, maxIter=30, standardization=False).fit(
+        train.coalesce(4))  # a bounded sample: every task sends a full gradient to the driver
     known = vector_to_array("probability")
     p = F.array(*[F.coalesce(F.get(known, F.lit(k)), F.lit(0.0)) for k in range(len(DOMAINS))])
     return model.transform(hashing.transform(words)).select("doc_id", tokens, p.alias("p"))
