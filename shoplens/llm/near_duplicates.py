@@ -72,7 +72,8 @@ def _keys(sets: DataFrame, percent: int) -> DataFrame:
     per_doc = per_doc.where(f"size(shared) >= {_needed('n', percent)}")  # bounded by the document's own length
     per_doc = per_doc.withColumn("own", F.expr("n - size(shared)")).withColumn("room", F.expr(f"n - {_needed('n', percent)} + 1 - own"))
     cost = F.expr("aggregate(slice(shared, 1, greatest(room, 0)), 0D, (a, x) -> a + x.df)")
-    per_doc = per_doc.withColumn("need", 1 + F.floor(F.log2(1 + cost / 65536)).cast("int"))
+    # never more than a pair must have in common, which matters for short texts
+    per_doc = per_doc.withColumn("need", F.least(1 + F.floor(F.log2(1 + cost / 65536)).cast("int"), F.expr(_needed("n", percent))))
     longer = F.expr("slice(shared, 1, greatest(room + need - 1, 0))")
     placed = per_doc.select("doc_id", "n", "own", "need", F.posexplode(longer).alias("at", "k"))
     return placed.select("doc_id", "n", "own", "need", F.col("k.h").alias("h"), (F.col("own") + F.col("at") + 1).alias("place"))

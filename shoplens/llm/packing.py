@@ -71,9 +71,11 @@ class WordTokens:
 
     @staticmethod
     def _core(word: str) -> tuple[str, str]:
-        """A plain word in lower case and the full stop or comma behind it, which are separate tokens; other words whole."""
+        """A plain word in lower case and the full stop or comma behind it, which are separate tokens; other words whole.
+
+        Some letters gain a combining mark in lower case, which would join the punctuation."""
         core, end = (word[:-1], word[-1]) if word[-1] in ".,:;" else (word, "")
-        return (core.lower(), end) if core.isascii() and core.isalpha() else (core, end) if core.isalpha() else (word, "")
+        return (core.lower(), end) if core.isascii() and core.isalpha() else (core, end) if core.lower().isalpha() else (word, "")
 
     def sentences(self, text: str) -> Iterator[bytes]:
         look = self.known.__getitem__
