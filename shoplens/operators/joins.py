@@ -2,7 +2,8 @@
 
 Dimension tables (operations, devices, code tables) are small, but their size is a property of the
 data, not of the code. ``broadcast_if_small`` proves the bound before hinting: it counts at most
-``max_rows + 1`` rows (a cheap job that stops early) and broadcasts only when the table fits.
+``max_rows + 1`` rows (a cheap job that stops early) and their bytes, and broadcasts only when the
+table fits both bounds.
 Beyond the bound the join is left to Spark, which shuffles both sides (and, with adaptive query
 execution, may still switch to a broadcast at runtime from measured sizes).
 """
@@ -14,25 +15,28 @@ from pyspark.sql import functions as F
 
 # Largest dimension broadcast by hint: rows of a few short text columns, a few MB at most.
 DIM_MAX_ROWS = 200_000
-
+# Few rows can still be large: the most bytes of a broadcast dimension, measured as JSON text.
+DIM_MAX_BYTES = 64 << 20
 
 _checked: dict[tuple, bool] = {}
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = DIM_MAX_ROWS) -> DataFrame:
-    """``df`` with a broadcast hint when it holds at most ``max_rows`` rows, else ``df`` unchanged.
+def broadcast_if_small(df: DataFrame, max_rows: int = DIM_MAX_ROWS, max_bytes: int = DIM_MAX_BYTES) -> DataFrame:
+    """``df`` with a broadcast hint when it holds at most ``max_rows`` rows and ``max_bytes``, else ``df`` unchanged.
 
     The outcome is remembered per plan and set of input files, so a dimension used by several
     joins of one run is counted once. A table without files (JDBC) can grow unseen and is counted each time.
     """
     try:
         files = tuple(sorted(df.inputFiles()))
-        key = (df.semanticHash(), files, max_rows) if files else None
+        key = (df.semanticHash(), files, max_rows, max_bytes) if files else None
     except Exception:
         key = None
     small = _checked.get(key) if key is not None else None
     if small is None:
-        small = df.limit(max_rows + 1).count() <= max_rows
+        size = F.coalesce(F.sum(F.octet_length(F.to_json(F.struct("*")))), F.lit(0))
+        rows, width = df.limit(max_rows + 1).agg(F.count(F.lit(1)), size).first()
+        small = rows <= max_rows and width <= max_bytes
         if key is not None:
             _checked[key] = small
     return F.broadcast(df) if small else df

@@ -6,6 +6,7 @@ its target table is ``tableau_`` plus the name.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -21,7 +22,7 @@ TARGET_PREFIX = "tableau_"
 class Report:
     name: str
     tables: tuple[str, ...]
-    build: Callable[[TableSource, bool], DataFrame]
+    build: Callable[..., DataFrame]
     description: str
 
     @property
@@ -36,9 +37,11 @@ class Report:
     def target(self) -> str:
         return TARGET_PREFIX + self.name
 
-    def run(self, source: TableSource, ordered: bool = True) -> DataFrame:
+    def run(self, source: TableSource, ordered: bool = True, as_of: dt.datetime | None = None) -> DataFrame:
         """The report's DataFrame; raises ``MissingTableError`` when a table it reads is absent.
 
+        ``as_of`` is the time that a report over recent orders looks back from (default: now).
+
         ``ordered=False`` gives the same rows without the report's final sort, where row order does
         not matter (a table written by a load): a global sort costs a sampling job and a full
         range shuffle of the report.
@@ -46,13 +49,12 @@ class Report:
         for t in self.tables:
             if not source.exists(t):
                 raise MissingTableError(t)
-        return self.build(source, ordered)
+        return self.build(source, ordered=ordered, as_of=as_of)
 
 
-def _r(fn, sorted_output: bool = False) -> Callable[[TableSource, bool], DataFrame]:
-    if sorted_output:
-        return lambda src, ordered=True: fn(src.spark, src, ordered=ordered)
-    return lambda src, ordered=True: fn(src.spark, src)
+def _r(fn, *options: str) -> Callable[..., DataFrame]:
+    """A builder that hands ``fn`` those of a run's options that it takes."""
+    return lambda src, **given: fn(src.spark, src, **{name: given[name] for name in options})
 
 
 REPORTS: tuple[Report, ...] = (
@@ -61,14 +63,14 @@ REPORTS: tuple[Report, ...] = (
     Report("mes_material_loss", ("work_orders", "feeds", "bom_components", "operations"),
            _r(material_loss.report_material_loss), "material fed against BOM standard"),
     Report("mes_machine_time_diff", ("work_orders", "work_hours", "operations", "devices", "bom_standard"),
-           _r(time_variance.report_time_variance, sorted_output=True), "labour and machine time variance"),
+           _r(time_variance.report_time_variance, "ordered"), "labour and machine time variance"),
     Report("mes_daily_dispatch", ("work_orders", "floor_assign", "plan_assign", "users"),
-           _r(daily_dispatch.report_daily_dispatch, sorted_output=True), "floor and planning assignments"),
+           _r(daily_dispatch.report_daily_dispatch, "ordered"), "floor and planning assignments"),
     Report("mes_daily_output", ("work_orders", "router_steps", "operations", "step_records", "defect_records",
                                 "batch_records"),
            _r(daily_output.report_daily_output), "daily output per routing step"),
     Report("sap_production_order", production_order.ERP_INPUTS,
-           _r(production_order.report_production_order, sorted_output=True),
+           _r(production_order.report_production_order, "ordered", "as_of"),
            "ERP production orders, last three months"),
 )
 

@@ -20,6 +20,7 @@ def test_broadcast_only_within_bound(spark):
         big = facts.join(broadcast_if_small(dim, max_rows=49), "k")
         assert "BroadcastHashJoin" in _plan(small)
         assert "BroadcastHashJoin" not in _plan(big)
+        assert "BroadcastHashJoin" not in _plan(facts.join(broadcast_if_small(dim, max_bytes=500), "k"))
         assert sorted(map(tuple, small.collect())) == sorted(map(tuple, big.collect()))
         assert small.count() == 1000
     finally:
