@@ -16,12 +16,13 @@ occur; an empty table gives no pieces; other columns are ignored.
 from __future__ import annotations
 
 import os
-import re
 from array import array
 from collections import deque
 from collections.abc import Iterable, Iterator
 from functools import cache
+from unicodedata import normalize
 
+import numpy as np
 import pandas as pd
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
@@ -36,12 +37,20 @@ PER_SEQUENCE = 8
 #: Cut points lie at least this many tokens apart (ends of documents always count).
 SPACING = 48
 BLOCK = 1 << 19
-SENTENCE_END = re.compile(r"(?<=[.!?]) |\n")
-CACHED_WORDS = 400_000
+PUNCTUATION = ".,:;!?#$%&*"
+#: Words whose ids a worker remembers, at about 200 bytes each.
+CACHED_WORDS = 1_000_000
 
 PIECES = ("doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary")
 
 
+def split_sentences(text: str) -> list[str]:
+    """``text`` cut at line feeds and at the space behind a full stop, exclamation or question mark."""
+    for mark in ".!?":
+        text = text.replace(f"{mark} ", f"{mark}\n")
+    return text.split("\n")
+
+
 class WordTokens:
     """Token ids, as little-endian 32-bit bytes, of texts; words seen before are looked up.
 
@@ -53,34 +62,72 @@ class WordTokens:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
-        self.tokenizer, self.known = Tokenizer.from_file(path), {"": b""}
+        self.tokenizer, self.plain, self.known = Tokenizer.from_file(path), Tokenizer.from_file(path), {"": b""}
+        self.plain.normalizer = None  # changes nothing in lower-case ASCII letters
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+        self.ends_word[[i for t, i in vocabulary.items() if t.endswith("</w>")]] = True
 
-    def learn(self, texts: Iterable[str]) -> None:
-        """Tokenize the words of ``texts`` that aren't known yet, all at once."""
+    def sentences(self, texts: Iterable[str]) -> list[list[bytes]]:
+        """The ids of each sentence of each text; words that aren't known yet are tokenized all at once."""
         if len(self.known) > CACHED_WORDS:
             self.known = {"": b""}
-        new = {w for t in texts for w in t.replace("\n", " ").split(" ")} - self.known.keys()
+        look, found, again, unknown = self.known.get, [], [], set()
+        for text in texts:
+            found.append(own := [])
+            for sentence in split_sentences(text):
+                words = sentence.split(" ")
+                try:
+                    own.append(b"".join(map(look, words)))
+                except TypeError:  # a word without ids
+                    again.append((own, len(own), words))
+                    own.append(b"")
+                    unknown.update(words)
+        self._learn(unknown - self.known.keys())
+        for own, k, words in again:
+            own[k] = b"".join(map(look, words))
+        return found
+
+    def _learn(self, new: set[str]) -> None:
         cores = {w: self._core(w) for w in new}
-        missing = list(({c for c, _ in cores.values()} | {e for _, e in cores.values()}) - self.known.keys())
-        for k in range(0, len(missing), 20_000):
-            part = missing[k:k + 20_000]
-            for word, e in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                self.known[word] = array("I", e.ids).tobytes()
+        missing = {part for parts in cores.values() for part in parts} - self.known.keys()
+        self._learn_apart([w for w in missing if not w.isalpha()])
+        self._learn_joined(self.plain, [w for w in missing if w.isalpha() and w.isascii()])
+        self._learn_joined(self.tokenizer, [w for w in missing if w.isalpha() and not w.isascii()])
         for word, (core, end) in cores.items():
             self.known[word] = self.known[core] + self.known[end]
 
+    def _learn_apart(self, words: list[str]) -> None:
+        for k in range(0, len(words), 20_000):
+            part = words[k:k + 20_000]
+            for word, e in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
+                self.known[word] = array("I", e.ids).tobytes()
+
+    def _learn_joined(self, tokenizer, words: list[str]) -> None:
+        """As one text, which is faster: a word of letters is up to the next token that ends a word.
+
+        Every word has one such token at least, so if there are as many as words, each has exactly one."""
+        if not words:
+            return
+        ids = np.array(tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids, dtype="<u4")
+        ends = np.flatnonzero(self.ends_word[ids])
+        if len(ends) != len(words):
+            self._learn_apart(words)
+            return
+        data, start = ids.tobytes(), 0
+        for word, end in zip(words, (4 * (ends + 1)).tolist()):
+            self.known[word] = data[start:end]
+            start = end
+
     @staticmethod
     def _core(word: str) -> tuple[str, str]:
-        """A plain word in lower case and the full stop or comma behind it, which are separate tokens; other words whole.
-
-        Some letters gain a combining mark in lower case, which would join the punctuation."""
-        core, end = (word[:-1], word[-1]) if word[-1] in ".,:;" else (word, "")
-        return (core.lower(), end) if core.isascii() and core.isalpha() else (core, end) if core.lower().isalpha() else (word, "")
+        """A plain word in lower case and the punctuation behind it, which are separate tokens; other words whole.
 
-    def sentences(self, text: str) -> Iterator[bytes]:
-        look = self.known.__getitem__
-        for s in SENTENCE_END.split(text):
-            yield b"".join(map(look, s.split(" ")))
+        Some letters gain a combining mark in lower case or composed form, which would join the punctuation."""
+        core = word.rstrip(PUNCTUATION)
+        if core.isascii() and core.isalpha():
+            return core.lower(), word[len(core):]
+        return (core, word[len(core):]) if normalize("NFC", core).lower().isalpha() else (word, "")
 
 
 @cache
@@ -209,9 +256,7 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int, size: int = SIZE) -> Data
                 texts = batch["text"].fillna("").tolist()
                 for k in range(0, len(texts), 500):
                     part = texts[k:k + 500]
-                    words.learn(part)
-                    for doc_id, text in zip(batch["doc_id"].iloc[k:k + 500], part):
-                        found = list(words.sentences(text))
+                    for doc_id, found in zip(batch["doc_id"].iloc[k:k + 500], words.sentences(part)):
                         ids = b"".join(found) + end
                         yield doc_id, ids, cut_points((len(s) // 4 for s in found), len(ids) // 4)
 

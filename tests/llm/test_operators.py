@@ -30,7 +30,7 @@ def rows():
     long = prose(260)
     words = long.split()
     near = " ".join(words[:100] + ["changed"] + words[101:])
-    out = [long, long, near, None, "", " \t\n", "one two", "ONE Two", "the same line\n" * 30, prose(6000), long[:900] + prose(60), "x" * 500, "é" * 300, "İ. İstanbul, It's U.S. don't"]
+    out = [long, long, near, None, "", " \t\n", "one two", "ONE Two", "the same line\n" * 30, prose(6000), long[:900] + prose(60), "x" * 500, "é" * 300, "İ. İstanbul, It's U.S. don't", "\u0958. ΑΣ, ǅ! x²!! 12.5$$$ a1! ß. 's. a\x1cb ##"]
     return [(i, t, "en" if i % 2 else None, "a", "e") for i, t in enumerate(out + [prose(80) for _ in range(12)])]
 
 
