@@ -79,26 +79,24 @@ def type_name(t: T.DataType) -> str:
 def column_stats(df: DataFrame, approx: bool = False, rsd: float = 0.01, exact_below: int = 1000) -> DataFrame:
     """One row per column: name, type, nullability, position, NULL count and distinct count.
 
-    Exact distinct counts use ``count(DISTINCT ...)`` for all columns in one aggregation. With
-    ``approx`` the counts come from HyperLogLog++ sketches (relative standard deviation ``rsd``);
+    Exact counts group each column by itself: a columnar source reads every column once, and only its
+    distinct values are shuffled. With ``approx`` the counts come from HyperLogLog++ sketches (relative standard deviation ``rsd``);
     columns whose estimate is small are then counted exactly, so a count below ``exact_below`` is
     always exact.
     """
     fields = df.schema.fields
-    nulls = [F.count_if(_q(f.name).isNull()).alias(f"n{i}") for i, f in enumerate(fields)]
     if not approx:
-        dist = [F.count_distinct(_q(f.name)).alias(f"d{i}") for i, f in enumerate(fields)]
-        stats = df.agg(*nulls, *dist)
-    else:
-        est = df.agg(*[F.approx_count_distinct(_q(f.name), rsd).alias(f"d{i}") for i, f in enumerate(fields)]).first()
-        margin = exact_below * (1 + 10 * rsd)
-        dist = []
-        for i, f in enumerate(fields):
-            if est[f"d{i}"] <= margin:
-                dist.append(F.count_distinct(_q(f.name)).alias(f"d{i}"))
-            else:
-                dist.append(F.lit(est[f"d{i}"]).cast("bigint").alias(f"d{i}"))
-        stats = df.agg(*nulls, *dist)
+        return _union([_exact_stats(df, i) for i in range(len(fields))]).orderBy("ordinal_position")
+    nulls = [F.count_if(_q(f.name).isNull()).alias(f"n{i}") for i, f in enumerate(fields)]
+    est = df.agg(*[F.approx_count_distinct(_q(f.name), rsd).alias(f"d{i}") for i, f in enumerate(fields)]).first()
+    margin = exact_below * (1 + 10 * rsd)
+    dist = []
+    for i, f in enumerate(fields):
+        if est[f"d{i}"] <= margin:
+            dist.append(F.count_distinct(_q(f.name)).alias(f"d{i}"))
+        else:
+            dist.append(F.lit(est[f"d{i}"]).cast("bigint").alias(f"d{i}"))
+    stats = df.agg(*nulls, *dist)
     arms = []
     for i, f in enumerate(fields):
         arms += [F.lit(f.name), F.lit(type_name(f.dataType)), F.lit(NULLABLE_YES if f.nullable else NULLABLE_NO),
@@ -110,6 +108,17 @@ def column_stats(df: DataFrame, approx: bool = False, rsd: float = 0.01, exact_b
     return rows.orderBy("ordinal_position")
 
 
+def _exact_stats(df: DataFrame, position: int) -> DataFrame:
+    """The row of ``column_stats`` for the column at ``position`` (from 0)."""
+    f = df.schema.fields[position]
+    values = df.select(_q(f.name).alias("value")).groupBy("value").agg(F.count(F.lit(1)).alias("rows"))
+    return values.agg(F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("rows"))), F.lit(0)).alias("null_count"),
+                      F.count("value").alias("distinct_count")).select(
+        F.lit(f.name).alias("column_name"), F.lit(type_name(f.dataType)).alias("data_type"),
+        F.lit(NULLABLE_YES if f.nullable else NULLABLE_NO).alias("is_nullable"),
+        F.lit(position + 1).alias("ordinal_position"), "null_count", "distinct_count")
+
+
 # -- distributions ---------------------------------------------------------------------------------
 
 def _kind(t: T.DataType) -> str:

@@ -1,8 +1,8 @@
 """Keyed result tables maintained by a streaming aggregation.
 
 A streaming ``groupBy().agg()`` in update mode emits, per micro-batch, the new totals of exactly
-the keys that batch touched; the running totals themselves live in Spark's checkpointed state store
-(use the RocksDB provider for large state). Each batch's updated rows are written to their own
+the keys that batch touched; the running totals themselves live in Spark's checkpointed state store,
+by default in RocksDB, which keeps them on disk instead of in the executors' heap. Each batch's updated rows are written to their own
 partition ``batch_id=<n>`` of the result folder with an overwrite, so a batch replayed after a
 restart replaces its own earlier attempt instead of adding to it: the sink is idempotent and the
 whole pipeline exactly-once. The current table is the newest row per key across partitions;
@@ -18,6 +18,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def batch_writer(result_path: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{result_path}/batch_id={batch_id}")
@@ -25,8 +29,11 @@ def batch_writer(result_path: str):
 
 
 def start(agg: DataFrame, result_path: str, checkpoint: str, *, available_now: bool = True,
-          processing_time: str | None = None, name: str | None = None) -> StreamingQuery:
-    """Start maintaining ``agg`` (a streaming aggregation) as a keyed table at ``result_path``."""
+          processing_time: str | None = None, name: str | None = None, state_store: str = ROCKSDB) -> StreamingQuery:
+    """Start maintaining ``agg`` (a streaming aggregation) as a keyed table at ``result_path``.
+
+    A query that restarts keeps the state store its checkpoint was begun with.
+    """
     w = agg.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(
         batch_writer(result_path))
     if name:
@@ -35,7 +42,13 @@ def start(agg: DataFrame, result_path: str, checkpoint: str, *, available_now: b
         w = w.trigger(processingTime=processing_time)
     elif available_now:
         w = w.trigger(availableNow=True)
-    return w.start()
+    conf = agg.sparkSession.conf
+    before = conf.get(STATE_STORE)
+    conf.set(STATE_STORE, state_store)
+    try:
+        return w.start()  # the query keeps the settings of this moment
+    finally:
+        conf.set(STATE_STORE, before)
 
 
 def current(spark: SparkSession, result_path: str, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
