@@ -38,7 +38,7 @@ def daily_stats_stream(rows: DataFrame) -> DataFrame:
 
 
 def maintain(spark: SparkSession, rows: DataFrame, result_path: str, checkpoint: str, **trigger) -> StreamingQuery:
-    return upserts.start(daily_stats_stream(rows), result_path, checkpoint, **trigger)
+    return upserts.start(daily_stats_stream(rows), result_path, checkpoint, KEYS, VALUES, **trigger)
 
 
 def read(spark: SparkSession, result_path: str) -> DataFrame:

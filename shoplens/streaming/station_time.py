@@ -35,7 +35,7 @@ def station_time_stream(bookings: DataFrame, ops: DataFrame, devices: DataFrame)
 
 def maintain(spark: SparkSession, bookings: DataFrame, ops: DataFrame, devices: DataFrame, result_path: str,
              checkpoint: str, **trigger) -> StreamingQuery:
-    return upserts.start(station_time_stream(bookings, ops, devices), result_path, checkpoint, **trigger)
+    return upserts.start(station_time_stream(bookings, ops, devices), result_path, checkpoint, KEYS, VALUES, **trigger)
 
 
 def read(spark: SparkSession, result_path: str) -> DataFrame:

@@ -64,7 +64,7 @@ def test_station_time_across_restarts(spark, scratch):
 
 def test_replayed_batch_is_counted_once(spark, scratch):
     _, result, _ = _run_dirs(scratch)
-    write = upserts.batch_writer(result)
+    write = upserts.batch_writer(result, ["k"], ["v"])
     first = spark.createDataFrame([("k1", 1), ("k2", 5)], "k string, v int")
     write(first, 0)
     write(spark.createDataFrame([("k1", 3)], "k string, v int"), 1)
@@ -72,6 +72,17 @@ def test_replayed_batch_is_counted_once(spark, scratch):
     assert _rows(upserts.current(spark, result, ["k"], ["v"])) == [("k1", 3), ("k2", 5)]
 
 
+def test_whole_table_is_written_now_and_then(spark, scratch):
+    _, result, _ = _run_dirs(scratch)
+    write = upserts.batch_writer(result, ["k"], ["v"], fold_every=2)
+    for batch_id, changed in enumerate([[("a", 1), ("b", 1)], [("a", 2)], [("c", 1)], [("b", 3)]]):
+        write(spark.createDataFrame(changed, "k string, v int"), batch_id)
+    write(spark.createDataFrame([("c", 1)], "k string, v int"), 2)  # again after a restart
+    assert _rows(spark.read.parquet(f"{result}/batch_id=2")) == [("a", 2), ("b", 1), ("c", 1)]
+    assert upserts._changes(spark, result).count() == 4
+    assert _rows(upserts.current(spark, result, ["k"], ["v"])) == [("a", 2), ("b", 3), ("c", 1)]
+
+
 def test_audit_daily_stats_with_late_rows(spark, scratch, sf):
     inbox, result, ckpt = _run_dirs(scratch)
     log = spark.read.schema(AUDIT_SCHEMA).parquet(os.path.join(sf, "etl_summary.parquet"))
