@@ -31,8 +31,8 @@ def secret_scan(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin out poor and toxic documents to their target shares; good ones all stay."""
-    return mixing.drop_surplus(docs, table(spark, sf_dir, "labels"), mixing.TARGETS, keep=0.3)
+    """Drop toxic documents and thin out poor ones to their target share; those that are most likely good all stay."""
+    return mixing.drop_surplus(docs, table(spark, sf_dir, "labels"), {**mixing.TARGETS, "toxic": 0.0})
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -63,23 +63,30 @@ def score(docs: DataFrame, labels: DataFrame) -> DataFrame:
     return model.transform(hashing.transform(words)).select("doc_id", tokens, p.alias("p"))
 
 
-def _rate(steps: list[np.ndarray], keep: float, most: float) -> Column:
+def _likeliest() -> Column:
+    """The position in ``DOMAINS`` of a document's most likely domain; the first of equally likely ones."""
+    return F.array_position("p", F.array_max("p")) - 1
+
+
+def _rate(steps: list[np.ndarray], share: np.ndarray, keep: float, most: float) -> Column:
     """The rate of a document after ``steps``: each moves it along its probabilities and back into its bounds."""
-    least = F.when(F.get("p", F.lit(0)) >= keep, 1.0).otherwise(0.0)
+    least = F.when((_likeliest() == 0) & (F.get("p", F.lit(0)) >= keep), 1.0).otherwise(0.0)
     moves = F.array(*[F.array(*[F.lit(float(x)) for x in s]) for s in steps]) if steps else F.expr("cast(array() as array<array<double>>)")
 
     def move(rate: Column, s: Column) -> Column:
         change = sum((F.get(s, F.lit(k)) * F.get("p", F.lit(k)) for k in range(len(DOMAINS))), F.lit(0.0))
         return F.least(F.greatest(rate + change, least), F.lit(float(most)))
 
-    return F.aggregate(moves, F.lit(1.0), move)
+    unwanted = [k for k in range(len(DOMAINS)) if share[k] == 0]
+    return F.when(_likeliest().isin(unwanted), 0.0).otherwise(F.aggregate(moves, F.lit(1.0), move))
 
 
 def fit_rates(scored: DataFrame, targets: dict[str, float], keep: float = 0.5, most: float = 4.0) -> DataFrame:
     """``scored`` with ``rate``: expected tokens by domain meet ``targets``, as far as the bounds allow.
 
-    The mix is as large as the first domain's tokens permit at a rate of 1. Documents of that domain
-    (probability of at least ``keep``) never fall below 1, and no rate exceeds ``most``.
+    The mix is as large as the first domain's tokens permit at a rate of 1. Documents of that domain (their
+    most likely one, with a probability of at least ``keep``) never fall below 1, and no rate exceeds ``most``.
+    Documents of a domain with a target of 0 get a rate of 0; what other documents might hold of it has no say.
     """
     size = len(DOMAINS)
     p = [F.get("p", F.lit(k)) for k in range(size)]
@@ -87,9 +94,10 @@ def fit_rates(scored: DataFrame, targets: dict[str, float], keep: float = 0.5, m
     def sums(rate: Column) -> list[Column]:
         return [F.coalesce(F.sum(rate * F.col("tokens") * x), F.lit(0.0)) for x in p]
 
-    first = np.array(scored.agg(*sums(F.lit(1.0)), *[F.coalesce(F.sum(F.col("tokens") * a * b), F.lit(0.0)) for a in p for b in p]).first())
-    now, gram = first[:size], first[size:].reshape(size, size)
     share = np.array([targets[d] for d in DOMAINS])
+    start = _rate([], share, keep, most)
+    first = np.array(scored.agg(*sums(start), *[F.coalesce(F.sum(start * F.col("tokens") * a * b), F.lit(0.0)) for a in p for b in p]).first())
+    now, gram = first[:size] * (share > 0), first[size:].reshape(size, size)
     wanted = share / share.sum() * now[0] / (share[0] / share.sum())
     # steps are scaled by the curvature, so that small domains move as fast as large ones
     scale = np.linalg.pinv(gram + 1e-9 * max(np.trace(gram), 1e-300) * np.eye(size))
@@ -97,13 +105,13 @@ def fit_rates(scored: DataFrame, targets: dict[str, float], keep: float = 0.5, m
     while len(steps) < STEPS and np.abs(wanted - now).sum() > CLOSE * wanted.sum():
         before = np.abs(wanted - now).sum()
         steps.append(scale @ (wanted - now))
-        now = np.array(scored.agg(*sums(_rate(steps, keep, most))).first())
+        now = np.array(scored.agg(*sums(_rate(steps, share, keep, most))).first()) * (share > 0)
         if abs(before - np.abs(wanted - now).sum()) < 1e-6 * wanted.sum():
             break  # the bounds allow no better mix
-    return scored.withColumn("rate", _rate(steps, keep, most))
+    return scored.withColumn("rate", _rate(steps, share, keep, most))
 
 
-def drop_surplus(docs: DataFrame, labels: DataFrame, targets: dict[str, float], keep: float) -> DataFrame:
+def drop_surplus(docs: DataFrame, labels: DataFrame, targets: dict[str, float], keep: float = 0.0) -> DataFrame:
     """``docs`` thinned out to the target shares: no document is repeated, and those of the first domain all stay."""
     fitted = fit_rates(stage(score(docs, labels), "scored"), targets, keep, most=1.0)
     return without(docs, fitted.where(copies(F.col("rate"), F.col("doc_id")) == 0).select("doc_id"))

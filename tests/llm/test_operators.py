@@ -198,6 +198,13 @@ def test_mixing(spark):
     assert {i for i in range(400) if i % 5} <= left and len([i for i in left if i % 5 == 0]) < 30
 
 
+def test_mixing_drops_unwanted_domains(spark):
+    p = [[0.9, 0.05, 0.05]] * 50 + [[0.31, 0.0, 0.69], [0.4, 0.35, 0.25]]
+    scored = spark.createDataFrame([(i, 100, x) for i, x in enumerate(p)], "doc_id long, tokens long, p array<double>")
+    fitted = mixing.fit_rates(scored, {**mixing.TARGETS, "toxic": 0.0}, keep=0.3, most=1.0)
+    assert {r.doc_id: r.rate for r in fitted.collect()} == {i: float(i != 50) for i in range(52)}
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], DOC)
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
