@@ -7,15 +7,15 @@ gradient steps. The gradient of a document depends on its probabilities and on o
 so each step is a single aggregation over the scored documents and only those residuals reach the driver.
 
 Defined results: a NULL or empty text has no tokens and still gets a rate; labels without a document, or
-with NULLs, are ignored; with labels of fewer than two domains every document gets the labels' shares; an
-empty table gives an empty result; repeated rows count as often as they occur.
+with NULLs, are ignored; with labels of fewer than two domains, or labelled documents that have no words in
+common, every document gets the labels' shares; an empty table gives an empty result; repeated rows count as often as they occur.
 """
 
 from __future__ import annotations
 
 import numpy as np
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +27,9 @@ DOMAINS = ("good", "poor", "toxic")
 TARGETS = {"good": 0.96, "poor": 0.03, "toxic": 0.01}
 #: Labelled documents that the classifier is trained on, at most.
 MOST_LABELLED = 12_000
-FEATURES = 1 << 15
+#: A word tells documents apart if at least so many labelled ones hold it; the most common such words are used.
+LEAST_DOCS = 3
+MOST_WORDS = 1 << 17
 BREAKS = r"[\x20\x09-\x0D.,]+"
 STEPS = 30
 CLOSE = 1e-3
@@ -47,20 +49,22 @@ def score(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """(doc_id, tokens, p): the words of each document and its probability for each of ``DOMAINS``."""
     labelled = labels.select("doc_id", domain(F.col("quality"), F.col("toxic")).alias("label")).dropna()
     chosen = labelled.orderBy(F.xxhash64("doc_id"), "doc_id").limit(MOST_LABELLED)
-    hashing = HashingTF(numFeatures=FEATURES, binary=True, inputCol="_words", outputCol="features")
-    train = stage(hashing.transform(_words(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"))).select("label", "features"), "labelled")
+    train = stage(_words(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")).select("label", "_words"), "labelled")
     seen = {int(r.label): r["count"] for r in train.groupBy("label").count().collect()}
     words = _words(docs.select("doc_id", "text"))
     tokens = F.size("_words").cast("long").alias("tokens")
-    if len(seen) < 2:
-        shares = [float(k in seen) if seen else 1 / len(DOMAINS) for k in range(len(DOMAINS))]
+    held = train.select(F.explode(F.array_distinct("_words")).alias("word")).groupBy("word").count().where(F.col("count") >= LEAST_DOCS)
+    known = [r.word for r in held.orderBy(F.desc("count"), "word").limit(MOST_WORDS).collect()] if len(seen) > 1 else []
+    if not known:
+        shares = [seen.get(k, 0) / sum(seen.values()) if seen else 1 / len(DOMAINS) for k in range(len(DOMAINS))]
         return words.select("doc_id", tokens, F.array(*map(F.lit, shares)).alias("p"))
+    vectors = CountVectorizerModel.from_vocabulary(known, inputCol="_words", outputCol="features").setBinary(True)
     # the L1 penalty leaves the few words that mark a domain, where L2 would learn the labelled texts by heart
-    model = LogisticRegression(family="multinomial", regParam=3e-4, elasticNetParam=1.0, maxIter=30, standardization=False).fit(
-        train.coalesce(4))  # a bounded sample: every task sends a full gradient to the driver
-    known = vector_to_array("probability")
-    p = F.array(*[F.coalesce(F.get(known, F.lit(k)), F.lit(0.0)) for k in range(len(DOMAINS))])
-    return model.transform(hashing.transform(words)).select("doc_id", tokens, p.alias("p"))
+    model = LogisticRegression(family="multinomial", regParam=3e-4, elasticNetParam=1.0, maxIter=50, standardization=False).fit(
+        vectors.transform(train).select("label", "features").coalesce(4))  # a bounded sample: every task sends a full gradient to the driver
+    chances = vector_to_array("probability")
+    p = F.array(*[F.coalesce(F.get(chances, F.lit(k)), F.lit(0.0)) for k in range(len(DOMAINS))])
+    return model.transform(vectors.transform(words)).select("doc_id", tokens, p.alias("p"))
 
 
 def _likeliest() -> Column:

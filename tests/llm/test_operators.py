@@ -205,6 +205,13 @@ def test_mixing_drops_unwanted_domains(spark):
     assert {r.doc_id: r.rate for r in fitted.collect()} == {i: float(i != 50) for i in range(52)}
 
 
+def test_long_texts_are_no_more_toxic(spark):
+    texts = [(i, prose(40) + (" nasty rude" if i % 5 == 0 else "")) for i in range(200)] + [(200, " ".join(f"word{i}" for i in range(150_000)))]
+    labels = spark.createDataFrame([(i, 1, int(i % 5 == 0)) for i in range(200)], "doc_id long, quality int, toxic int")
+    p = mixing.score(spark.createDataFrame(texts, "doc_id long, text string"), labels).where("doc_id = 200").first().p
+    assert p[0] > 0.5 > p[2]
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], DOC)
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
