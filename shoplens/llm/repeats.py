@@ -4,13 +4,16 @@ A byte goes if a 200-byte string over it also starts elsewhere in the corpus. So
 do; here only suffixes that can have a twin are sorted:
 
 1. Each 200-byte string is represented by its least 48-byte piece in hash order. Equal strings have equal
-   pieces, and neighbouring strings mostly share theirs, so there is one piece per 77 bytes or so. Strings
-   whose piece occurs once in the corpus are unique.
+   pieces, and neighbouring strings mostly share theirs. A string also holds the 76 bytes before its piece or
+   the 76 behind it; these widen the piece, so that a common line in different contexts makes many small
+   groups. Strings whose wide piece occurs once in the corpus are unique.
 2. For the rest, the stretch of text around each piece is sent to the task of that piece. Equal stretches
    are counted, not repeated, so thousands of copies weigh as much as two.
 3. There the suffixes are sorted. Prefix polynomial hashes compare two suffixes: a binary search over the
    length finds their common extension, and the bytes behind it their order. Suffixes that agree on 200
    bytes are compared byte by byte before they count as equal.
+4. Where a long passage stands in so many contexts that its stretches would crowd one task, their 200-byte
+   strings are counted one by one instead, spread by their own hashes.
 
 Defined results: a NULL or empty text has no bytes; texts under 200 bytes are kept; a repeated row is a
 copy like any other; other columns are ignored.
@@ -29,10 +32,13 @@ from shoplens.llm.staging import broadcast_if_few, stage, table
 
 LENGTH = 200
 PIECE = 48
+SIDE = (LENGTH - PIECE) // 2
 BASE = np.uint64(0x9E3779B97F4A7C15)
 MIX = np.uint64(0xD6E8FEB86659FD93)
 #: Suffixes that are sorted together, about.
 TOGETHER = 1 << 20
+#: Different stretches around one piece that a single task sorts; the strings of more are counted.
+MOST_TOGETHER = 20_000
 #: Documents with repeats whose positions are broadcast to find their texts; more are joined by a shuffle.
 MOST_BROADCAST = 200_000
 
@@ -109,7 +115,7 @@ def equal_suffixes(data: np.ndarray, starts: np.ndarray, length: int = LENGTH) -
 
 
 def pieces(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(first start, last start, hash) for each run of 200-byte strings of ``data`` that share their least piece."""
+    """(first start, last start, hash) for each run of 200-byte strings of ``data`` that share their wide piece."""
     n = len(data) - LENGTH + 1
     if n < 1:
         return (np.zeros(0, dtype=np.int64),) * 3
@@ -128,8 +134,17 @@ def pieces(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     behind = np.minimum.accumulate(blocks[:, ::-1], axis=1)[:, ::-1].ravel()
     least = (np.minimum(behind[:n], ahead[width - 1:width - 1 + n]) & np.uint64(0xFFFFFFFF)).astype(np.int64)
     change = np.flatnonzero(np.diff(least)) + 1
-    low = np.concatenate([[0], change])
-    return low, np.concatenate([change - 1, [n - 1]]), value[least[low]].view(np.int64)
+    low, high = np.concatenate([[0], change]), np.concatenate([change - 1, [n - 1]])
+    piece = least[low]
+    last = piece - SIDE  # the last string with SIDE bytes before the piece
+    before, behind = low <= last, high > last
+    first = np.concatenate([piece[before] - SIDE, piece[behind]])
+    wide = (prefix.sums[first + SIDE + PIECE] - prefix.sums[first]) * _inverse_powers(m)[first]
+    wide[:before.sum()] ^= MIX  # the sides never meet
+    wide = (wide ^ (wide >> np.uint64(32))) * MIX
+    wide ^= wide >> np.uint64(29)
+    return (np.concatenate([low[before], np.maximum(low, last + 1)[behind]]), np.concatenate([np.minimum(high, last)[before], high[behind]]),
+            wide.view(np.int64))
 
 
 _INVERSE = np.ones(1, dtype=np.uint64)
@@ -198,6 +213,15 @@ def _repeated_starts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield solve(rows)
 
 
+def _counted_starts(alike: DataFrame) -> DataFrame:
+    """What ``_repeated_starts`` finds, by counting every string of the stretches ``alike`` (piece, k1, n, stretch)."""
+    each = alike.select("piece", "k1", "n", "stretch", F.explode(F.sequence(F.lit(0), F.length("stretch") - LENGTH)).alias("from"))
+    string = F.substring("stretch", F.col("from") + 1, F.lit(LENGTH))
+    each = each.select("piece", "k1", "n", "from", F.xxhash64(string).alias("h1"), F.hash(string).alias("h2"))
+    twice = each.groupBy("piece", "h1", "h2").agg(F.sum("n").alias("n")).where("n > 1").drop("n")
+    return each.join(twice, ["piece", "h1", "h2"], "left_semi").select("k1", "piece", "from", F.col("from").alias("to"))
+
+
 def _without(data: bytes, runs) -> tuple[bytes, int]:
     """``data`` without the strings that start in ``runs``, and the number of gaps."""
     kept, at, gaps = [], 0, 0
@@ -221,7 +245,13 @@ def find_repeats(docs: DataFrame) -> DataFrame:
     parts = body.join(chosen, "doc_id").mapInPandas(_stretches, "doc_id long, piece long, low int, stretch binary")
     parts = stage(parts.withColumn("k1", F.xxhash64("stretch", F.length("stretch"))), "stretches")
     alike = parts.groupBy("piece", "k1").agg(F.count("*").alias("n"), F.first("stretch").alias("stretch"))
-    found = alike.repartition("piece").sortWithinPartitions("piece").mapInPandas(_repeated_starts, "k1 long, piece long, `from` int, `to` int")
+    crowded = parts.select("piece", "k1").distinct().groupBy("piece").count().where(F.col("count") > MOST_TOGETHER)
+    crowded = stage(crowded.select("piece"), "crowded")
+    some = not crowded.isEmpty()
+    few = alike.join(F.broadcast(crowded), "piece", "left_anti") if some else alike
+    found = few.repartition("piece").sortWithinPartitions("piece").mapInPandas(_repeated_starts, "k1 long, piece long, `from` int, `to` int")
+    if some:
+        found = found.unionByName(_counted_starts(alike.join(F.broadcast(crowded), "piece", "left_semi")))
     placed = parts.select("doc_id", "piece", "k1", "low").join(found, ["piece", "k1"])
     return placed.groupBy("doc_id").agg(F.collect_set(F.struct((F.col("low") + F.col("from")).alias("a"), (F.col("low") + F.col("to")).alias("b"))).alias("runs"))
 

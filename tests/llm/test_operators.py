@@ -90,6 +90,18 @@ def test_repeats(docs, rows):
         assert got[i].n_spans == sum(j - 1 not in gone for j in gone)
 
 
+def test_repeats_counted_string_by_string(docs, rows, monkeypatch):
+    sorted_runs = {r.doc_id: (r.n_spans, bytes(r.kept)) for r in repeats.remove_repeats(docs).collect()}
+    monkeypatch.setattr(repeats, "MOST_TOGETHER", 0)
+    assert {r.doc_id: (r.n_spans, bytes(r.kept)) for r in repeats.remove_repeats(docs).collect()} == sorted_runs
+
+
+def test_common_lines_make_small_groups():
+    line = prose(30)[:100]
+    groups = Counter(p for _ in range(200) for p in set(repeats.pieces(f"{prose(60)}\n{line}\n{prose(60)}".encode())[2].tolist()))
+    assert max(groups.values()) == 1
+
+
 def test_packing_keeps_every_token(docs, rows):
     from tokenizers import Tokenizer
 
