@@ -1,8 +1,9 @@
 """License notices in texts, found by conditional compression.
 
-A line that mentions licensing is compressed once alone and once with each known notice as a raw zstandard
-dictionary: the notice it was taken from saves most. The best few are then compared word by word, and the
-one that differs least is reported, with the exact words that are missing or added, if it differs little.
+The text around a mention of licensing is compressed once alone and once with each known notice as a raw
+zstandard dictionary: the notice it was taken from saves most. In that order they are compared word by word,
+except those that lack too many words to match, and the one that differs least is reported, with the exact
+words that are missing or added, if it differs little.
 
 Defined results: a NULL or empty text has no notices; repeated rows are scanned one by one; other columns
 are ignored; equally good notices go by their order in the table of notices.
@@ -11,8 +12,9 @@ are ignored; equally good notices go by their order in the table of notices.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
-from difflib import SequenceMatcher
+from difflib import Match, SequenceMatcher
 
 import pandas as pd
 import zstandard
@@ -48,18 +50,31 @@ NOTICES = [
 ]
 HINT = re.compile(r"licen[cs]e|copyright|rights reserved|redistribut|permission is hereby|under cc|free software", re.IGNORECASE)
 WORD = re.compile(r"[\w.+-]*\w")
-#: Notices that are compared word by word for each line.
-COMPARED = 4
 #: Most words missing or added, as a share of the notice's.
 MOST_CHANGED = 0.2
 
 FOUND = "doc_id long, license string, start int, end int, saved double, missing string, added string"
 
 
+def _densest(same: list[Match]) -> list[Match]:
+    """The neighbouring blocks of ``same`` with the most words in common less the words between them."""
+    best, score, first, chosen = 0, 0, 0, []
+    for i, s in enumerate(same):
+        score -= s.b - same[i - 1].b - same[i - 1].size if i else 0
+        if score <= 0:
+            score, first = 0, i
+        score += s.size
+        if score > best:
+            best, chosen = score, same[first:i + 1]
+    return chosen
+
+
 class NoticeFinder:
     def __init__(self, notices: list[tuple[str, str]]):
         self.names = [n for n, _ in notices]
         self.words = [[w.lower() for w in WORD.findall(t)] for _, t in notices]
+        self.counts = [Counter(w) for w in self.words]
+        self.around = max(len(t) for _, t in notices)
         self.alone = zstandard.ZstdCompressor(level=3)
         self.given = [zstandard.ZstdCompressor(level=3, dict_data=zstandard.ZstdCompressionDict(t.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT))
                       for _, t in notices]
@@ -72,24 +87,25 @@ class NoticeFinder:
 
     def find(self, text: str | None) -> Iterator[tuple]:
         """(license, start, end, saved, missing words, added words) of the notices in ``text``, in order."""
-        done = 0
-        for hint in HINT.finditer(text or ""):
+        done, text = 0, text or ""
+        for hint in HINT.finditer(text):
             if hint.start() < done:
                 continue
-            start = max(text.rfind("\n", 0, hint.start()) + 1, done)
-            stop = text.find("\n", hint.start())
             best = None
-            for saved, k in self.savings(text[start:stop if stop >= 0 else len(text)])[:COMPARED]:
+            for saved, k in self.savings(text[max(done, hint.start() - self.around):hint.end() + self.around]):
                 own = self.words[k]
-                # the notice may stand anywhere in its line and go on over the next lines
+                # the hint may be any part of the notice, which may go over several lines
                 reach = sum(map(len, own)) * 2 + 40
-                near = [(m.start() + max(start, hint.start() - reach), m[0].lower(), m.end() - m.start())
-                        for m in WORD.finditer(text[max(start, hint.start() - reach):hint.start() + reach])]
+                near = [(m.start(), m[0].lower(), m.end() - m.start()) for m in WORD.finditer(text, max(done, hint.start() - reach), hint.start() + reach)]
                 there = [w for _, w, _ in near]
-                same = [b for b in SequenceMatcher(None, own, there, autojunk=False).get_matching_blocks() if b.size]
+                if (self.counts[k] - Counter(there)).total() > MOST_CHANGED * len(own):
+                    continue
+                same = _densest([b for b in SequenceMatcher(None, own, there, autojunk=False).get_matching_blocks() if b.size])
                 if not same:
                     continue
                 a, b = same[0].b, same[-1].b + same[-1].size
+                if near[a][0] >= hint.end() and HINT.search(text, near[a][0], near[b - 1][0] + near[b - 1][2]):
+                    continue  # a later notice, with a hint of its own
                 kept = {i for s in same for i in range(s.a, s.a + s.size)}
                 used = {i for s in same for i in range(s.b, s.b + s.size)}
                 missing = [w for i, w in enumerate(own) if i not in kept]

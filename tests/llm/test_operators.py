@@ -202,6 +202,12 @@ def test_licenses():
     assert list(finder.find(None)) == []
 
 
+def test_licenses_side_by_side():
+    finder = licenses.NoticeFinder(licenses.NOTICES)
+    wordings = [licenses.NOTICES[k] for k in (16, 3, 1, 6, 10, 16, 12)]
+    assert [x[0] for x in finder.find(" ".join(t for _, t in wordings))] == [n for n, _ in wordings]
+
+
 def test_mixing(spark):
     texts = [(i, prose(40) + (" nasty rude" if i % 5 == 0 else ""), None, None, None) for i in range(400)]
     docs = spark.createDataFrame(texts, DOC)
