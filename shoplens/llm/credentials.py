@@ -1,9 +1,10 @@
 """Secret scan that also looks inside encoded and compressed parts of a text.
 
-A worklist holds layers of the text. Each layer is scanned for credentials; then its URL escapes, Unicode
-escapes and base64 runs (unpacked further where they hold gzip, zlib, bzip2 or xz data) are decoded in
-place, which gives the next layer, until nothing changes or a layer was seen before. What a layer shows
-is mapped back to the characters of the original text it came from.
+A worklist holds layers of the text. Each layer is scanned for credentials; then its URL escapes, its Unicode
+escapes and its base64 runs (unpacked further where they hold gzip, zlib, bzip2 or xz data) are decoded in
+place, which gives the next layer, until nothing changes or a layer was seen before. Decoded data
+that isn't clean text is a layer by itself. What a layer shows is mapped back to the characters of the
+original text it came from.
 
 Defined results: a NULL or empty text has no spans; repeated rows are scanned one by one; other columns stay.
 """
@@ -13,10 +14,13 @@ from __future__ import annotations
 import base64
 import binascii
 import bz2
+import hashlib
 import lzma
 import re
 import zlib
 from bisect import bisect_right
+from collections.abc import Callable, Iterable, Iterator
+from itertools import chain
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -33,8 +37,11 @@ ESCAPES = re.compile(
     r"(?P<url>(?:%[0-9A-Fa-f]{2})+)|(?P<uni>(?:\\u\{[0-9A-Fa-f]{1,6}\}|\\u[0-9A-Fa-f]{4}|\\U[0-9A-Fa-f]{8}|\\x[0-9A-Fa-f]{2}|&#[0-9]{1,7};|&#[xX][0-9A-Fa-f]{1,6};)+)"
     r"|(?P<b64>[A-Za-z0-9+/_-]{16,}={0,2})")
 ONE = re.compile(r"\\[uU]\{?([0-9A-Fa-f]+)\}?|\\x([0-9A-Fa-f]{2})|&#([0-9]+);|&#[xX]([0-9A-Fa-f]+);")
-#: Decompressed data beyond this size is refused: a few bytes can unpack to any amount.
-MOST_UNPACKED = 64 << 20
+#: Unpacked data is read in windows of about this size, as a few bytes can unpack to any amount.
+CHUNK = 16 << 20
+OVERLAP = 1 << 16
+#: No credential is shorter.
+SHORTEST = 14
 
 _HEX_RUN = bytes(120 if chr(i) in "0123456789abcdef" else 32 for i in range(256))
 _B64_RUN = bytes(120 if chr(i).isascii() and (chr(i).isalnum() or chr(i) in "+/_-") else 32 for i in range(256))
@@ -55,49 +62,92 @@ def scan(text: str, raw: bytes | None = None) -> list[tuple[int, int, str]]:
     return found
 
 
-def _unpacked(data: bytes) -> bytes | None:
-    """The content of compressed ``data``; None if it isn't compressed, broken or too large."""
+def _opener(data: bytes) -> Callable | None:
+    """What makes a decompressor for ``data``; None if it isn't compressed."""
+    if data[:2] == b"\x1f\x8b" or data[:1] == b"\x78" and len(data) > 2 and int.from_bytes(data[:2]) % 31 == 0:
+        return lambda: zlib.decompressobj(47)
+    return bz2.BZ2Decompressor if data[:3] == b"BZh" else lzma.LZMADecompressor if data[:6] == b"\xfd7zXZ\x00" else None
+
+
+def _unpacked(chunks: Iterable[bytes]) -> Iterator[bytes]:
+    """The content of all compressed members in ``chunks`` up to a broken one, and other data behind a member as it is."""
+    d, held = None, b""
+    for data in chunks:
+        data, held, more = held + data, b"", True
+        while more:
+            if d is None:
+                data = data.lstrip(b"\0")  # padding between members
+                if len(data) < 6:
+                    held = data  # too short to tell what it is
+                    break
+                new = _opener(data)
+                if new is None:
+                    yield data
+                    break
+                d = new()
+            try:
+                out = d.decompress(data, CHUNK)
+            except (zlib.error, OSError, EOFError, lzma.LZMAError, ValueError):
+                return
+            if out:
+                yield out
+            if d.eof:
+                data, d = d.unused_data, None
+            else:
+                data = getattr(d, "unconsumed_tail", b"")
+                more = bool(data) or len(out) == CHUNK or not getattr(d, "needs_input", True)
+    if held:
+        yield held
+
+
+def _contents(data: bytes) -> Iterator[bytes]:
+    """``data`` without any compression around it, in overlapping windows if it is large."""
+    chunks, head, seen = iter(()), data, set()
+    while _opener(head) and (mark := hashlib.sha256(head).digest()) not in seen:  # data may unpack to itself
+        seen.add(mark)
+        chunks = _unpacked(chain([head], chunks))
+        head = next(chunks, b"")
+    window = bytearray(head)
+    for chunk in chunks:
+        if len(window) >= CHUNK:
+            yield bytes(window)
+            del window[:-OVERLAP]
+        window += chunk
+    yield bytes(window)
+
+
+def _printable(data: bytes) -> str | None:
+    """``data`` as text if it is UTF-8 or UTF-16 without control characters."""
+    wide = "utf-16-le" if data[1::2].count(0) >= data[::2].count(0) else "utf-16-be"
     try:
-        if data[:2] == b"\x1f\x8b" or data[:1] == b"\x78" and len(data) > 2 and int.from_bytes(data[:2]) % 31 == 0:
-            d = zlib.decompressobj(47)
-        elif data[:3] == b"BZh":
-            d = bz2.BZ2Decompressor()
-        elif data[:6] == b"\xfd7zXZ\x00":
-            d = lzma.LZMADecompressor()
-        else:
-            return None
-        out = d.decompress(data, MOST_UNPACKED)
-        return out if d.eof else None
-    except (zlib.error, OSError, EOFError, lzma.LZMAError, ValueError):
-        return None
-
-
-def _readable(data: bytes) -> str | None:
-    """``data`` as text if it is UTF-8 without control characters, after unpacking any compression around it."""
-    seen = set()
-    while (inner := _unpacked(data)) is not None and inner not in seen:
-        seen.add(inner)
-        data = inner
-    try:
-        text = data.decode("utf-8")
+        text = data.decode(wide if b"\0" in data else "utf-8").removeprefix("\ufeff")
     except UnicodeDecodeError:
         return None
     return text if text and all(c.isprintable() or c in "\t\r\n" for c in text) else None
 
 
-def _decoded(m: re.Match) -> str | None:
+def _readings(data: bytes) -> Iterator[str]:
+    """Texts that show every credential in ``data``, whatever surrounds it: ASCII in UTF-16 has a NUL beside each character."""
+    yield data.decode("utf-8", "replace")
+    if b"\0" in data:
+        for k in (0, 1):
+            yield (data[k:] + b"\0").decode("utf-16-le", "replace")
+
+
+def _unescaped(m: re.Match) -> str | None:
     if m["url"]:
         return binascii.unhexlify(m[0].replace("%", "")).decode("utf-8", "replace")
-    if m["uni"]:
-        points = [int(a or b or d, 16) if not c else int(c) for a, b, c, d in ONE.findall(m[0])]
-        if any(p > 0x10FFFF for p in points):
-            return None
-        units = "".join(map(chr, points))  # escapes may spell surrogate pairs
-        return units.encode("utf-16-le", "surrogatepass").decode("utf-16-le", "replace")
-    body = m[0].rstrip("=").replace("-", "+").replace("_", "/")
-    if len(body) % 4 == 1:
+    points = [int(a or b or d, 16) if not c else int(c) for a, b, c, d in ONE.findall(m[0])]
+    if any(p > 0x10FFFF for p in points):
         return None
-    return _readable(base64.b64decode(body + "=" * (-len(body) % 4)))
+    units = "".join(map(chr, points))  # escapes may spell surrogate pairs
+    return units.encode("utf-16-le", "surrogatepass").decode("utf-16-le", "replace")
+
+
+def _from_base64(run: str) -> bytes:
+    body = run.rstrip("=").replace("-", "+").replace("_", "/")
+    body = body[:-1] if len(body) % 4 == 1 else body  # a single character left over holds no byte
+    return base64.b64decode(body + "=" * (-len(body) % 4))
 
 
 class Layer:
@@ -109,33 +159,50 @@ class Layer:
 
     def origin(self, start: int, end: int) -> tuple[int, int]:
         """The characters of the original text that hold [start, end) of this layer."""
-        if self.parent is None:
-            return start, end
-        a = self.parts[bisect_right(self.starts, start) - 1]
-        b = self.parts[bisect_right(self.starts, end - 1) - 1]
-        return self.parent.origin(a[1] + (start - a[0]) * a[3], b[1] + end - b[0] if b[3] else b[2])
-
-    def inner(self) -> Layer | None:
-        """This layer with its encoded parts decoded; None if it has none."""
-        out, parts, at, here = [], [], 0, 0
+        layer = self
+        while layer.parent is not None:
+            a = layer.parts[bisect_right(layer.starts, start) - 1]
+            b = layer.parts[bisect_right(layer.starts, end - 1) - 1]
+            start, end = a[1] + (start - a[0]) * a[3], b[1] + end - b[0] if b[3] else b[2]
+            layer = layer.parent
+        return start, end
+
+    def inner(self) -> Iterator[Layer]:
+        """This layer with its encoded parts decoded in place; what can't stand in a text is a layer by itself."""
+        runs = {"url": [], "uni": [], "b64": []}
         for m in ESCAPES.finditer(self.text):
-            if (new := _decoded(m)) is None or new == m[0]:
+            runs[m.lastgroup].append(m)
+        texts = [(m.span(), new) for m in runs["url"] + runs["uni"] if (new := _unescaped(m)) is not None]
+        for m in runs["b64"]:
+            windows = _contents(_from_base64(m[0]))
+            first = next(windows)
+            second = next(windows, None)
+            if second is None and (new := _printable(first)) is not None:
+                texts.append((m.span(), new))
                 continue
-            if m.start() > at:
-                parts.append((here, at, m.start(), True))
-                out.append(self.text[at:m.start()])
-                here += m.start() - at
+            for window in chain([first], [second] if second else [], windows):
+                if len(window) >= SHORTEST:
+                    for text in _readings(window):
+                        yield Layer(text, self, [(0, *m.span(), False)])
+        yield from self._replaced(sorted(texts))
+
+    def _replaced(self, texts: list[tuple[tuple[int, int], str]]) -> Iterator[Layer]:
+        out, parts, at, here = [], [], 0, 0
+        for (start, end), new in texts:
+            if start > at:
+                parts.append((here, at, start, True))
+                out.append(self.text[at:start])
+                here += start - at
             if new:
-                parts.append((here, *m.span(), False))
+                parts.append((here, start, end, False))
                 out.append(new)
                 here += len(new)
-            at = m.end()
-        if not at:
-            return None
+            at = end
         if at < len(self.text):
             parts.append((here, at, len(self.text), True))
             out.append(self.text[at:])
-        return Layer("".join(out), self, parts)
+        if texts and here + len(self.text) - at:
+            yield Layer("".join(out), self, parts)
 
 
 def spans_of(text: str | None) -> list[tuple[int, int, str, bool]]:
@@ -145,12 +212,16 @@ def spans_of(text: str | None) -> list[tuple[int, int, str, bool]]:
     raw = text.encode("utf-8", "replace")
     found = {s: True for s in scan(text, raw)}
     encoded = "%" in text or "\\" in text or "&#" in text or b"x" * 16 in raw.translate(_B64_RUN)
-    layer, seen = Layer(text).inner() if encoded else None, {text}
-    while layer is not None and layer.text not in seen:
-        seen.add(layer.text)
-        for start, end, kind in scan(layer.text):
-            found.setdefault((*layer.origin(start, end), kind), False)
-        layer = layer.inner()
+    waiting, seen = [Layer(text).inner()] if encoded else [], {(hash(text), 0, len(text))}
+    while waiting:
+        layer = next(waiting[-1], None)
+        if layer is None:
+            waiting.pop()
+        elif (mark := (hash(layer.text), *layer.origin(0, len(layer.text)))) not in seen:
+            seen.add(mark)
+            for start, end, kind in scan(layer.text):
+                found.setdefault((*layer.origin(start, end), kind), False)
+            waiting.append(layer.inner())
     return sorted(((*s, base) for s, base in found.items()), key=lambda s: (s[0], KINDS.index(s[2]), s[1]))
 
 

@@ -145,6 +145,19 @@ def test_secrets_in_layers():
     assert credentials.spans_of("token: secret: abcdefgh12") == []
 
 
+def test_secrets_in_any_data(monkeypatch):
+    # invented credentials
+    plain = "password = abcdefgh12345678"
+    zipped = gzip.compress(b"words " * 9) + gzip.compress(plain.encode())
+    for data in (plain.encode("utf-16"), plain.encode("utf-16-be"), b"\xff\x00\x01" + plain.encode("utf-16-le"), f"\u3000\ufeff{plain}\u00a0é".encode(),
+                 b"\x00\xff" + plain.encode(), zipped, gzip.compress(b"\x00" * 512 + plain.encode())):
+        hidden = base64.b64encode(data).decode()
+        assert (5, 5 + len(hidden.rstrip("=")), "assign") in {(a, min(b, 5 + len(hidden.rstrip("="))), k) for a, b, k, _ in credentials.spans_of(f"See: {hidden} .")}, data
+    monkeypatch.setattr(credentials, "CHUNK", 1 << 17)
+    large = base64.b64encode(gzip.compress(b"some words " * 40_000 + plain.encode() + b" and more" * 40_000)).decode()
+    assert [s[2] for s in credentials.spans_of(large)] == ["assign"]
+
+
 def test_archives(spark):
     pages = [(1, "http://a/ b", "<p>x</p>"), (2, None, "<p>x</p>"), (3, "http://c", None), (4, "http://d", ""), (5, "http://e", "é" * 200_000)]
     from shoplens.llm.staging import shared_folder
