@@ -2,7 +2,7 @@
 
 A worklist holds layers of the text. Each layer is scanned for credentials; then its URL escapes, its Unicode
 escapes and its base64 runs (unpacked further where they hold gzip, zlib, bzip2 or xz data) are decoded in
-place, which gives the next layer, until nothing changes or a layer was seen before. Decoded data
+place, each kind giving a layer of its own, until nothing changes or a layer was seen before. Decoded data
 that isn't clean text is a layer by itself. What a layer shows is mapped back to the characters of the
 original text it came from.
 
@@ -168,11 +168,13 @@ class Layer:
         return start, end
 
     def inner(self) -> Iterator[Layer]:
-        """This layer with its encoded parts decoded in place; what can't stand in a text is a layer by itself."""
+        """This layer with one kind of encoding decoded in place, for each kind; what can't stand in a text is a layer by itself."""
         runs = {"url": [], "uni": [], "b64": []}
         for m in ESCAPES.finditer(self.text):
             runs[m.lastgroup].append(m)
-        texts = [(m.span(), new) for m in runs["url"] + runs["uni"] if (new := _unescaped(m)) is not None]
+        for kind in ("url", "uni"):
+            yield from self._replaced([(m.span(), new) for m in runs[kind] if (new := _unescaped(m)) is not None])
+        texts = []
         for m in runs["b64"]:
             windows = _contents(_from_base64(m[0]))
             first = next(windows)
@@ -184,7 +186,7 @@ class Layer:
                 if len(window) >= SHORTEST:
                     for text in _readings(window):
                         yield Layer(text, self, [(0, *m.span(), False)])
-        yield from self._replaced(sorted(texts))
+        yield from self._replaced(texts)
 
     def _replaced(self, texts: list[tuple[tuple[int, int], str]]) -> Iterator[Layer]:
         out, parts, at, here = [], [], 0, 0

@@ -158,6 +158,12 @@ def test_secrets_in_any_data(monkeypatch):
     assert [s[2] for s in credentials.spans_of(large)] == ["assign"]
 
 
+def test_secrets_between_layers():
+    # an invented password
+    text = "password%3D" + base64.b64encode(b"my cat & dog").decode()
+    assert credentials.spans_of(text) == [(0, len(text), "assign", False)]
+
+
 def test_archives(spark):
     pages = [(1, "http://a/ b", "<p>x</p>"), (2, None, "<p>x</p>"), (3, "http://c", None), (4, "http://d", ""), (5, "http://e", "é" * 200_000)]
     from shoplens.llm.staging import shared_folder
