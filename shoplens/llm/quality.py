@@ -25,7 +25,10 @@ WINDOW = 5
 
 #: Per signal, the least half-width taken for the middle half of a group: a group whose documents are all
 #: alike must not reject one for its first symbol.
-LEAST_SPREAD = {"symbol_share": 0.02, "repeat_share": 0.07, "dup_line_share": 0.4, "word_length": 1.2}
+LEAST_SPREAD = {"symbol_share": 0.02, "repeat_share": 0.02, "dup_line_share": 0.02, "word_length": 1.2}
+#: Most documents repeat nothing, so the middle half says little about these signals. At least half the way from
+#: the median of all documents to their 99th percentile is taken instead.
+RARE = ("repeat_share", "dup_line_share")
 REACH = 3.0
 LEAST_DOCS = 200
 
@@ -101,7 +104,11 @@ def thresholds(counted: DataFrame) -> DataFrame:
         pick = (F.when(F.kll_sketch_get_n_double(n) >= LEAST_DOCS, F.col(n))
                 .when(F.kll_sketch_get_n_double(f"{n}_lang") >= LEAST_DOCS, F.col(f"{n}_lang")).otherwise(F.col(f"{n}_all")))
         q1, q3 = (F.kll_sketch_get_quantile_double(pick, F.lit(q)) for q in (0.25, 0.75))
-        reach = REACH * F.greatest(q3 - q1, F.lit(LEAST_SPREAD[n]))
+        least = F.lit(LEAST_SPREAD[n])
+        if n in RARE:
+            middle, top = (F.kll_sketch_get_quantile_double(f"{n}_all", F.lit(q)) for q in (0.5, 0.99))
+            least = F.greatest(least, (top - middle) / 2)
+        reach = REACH * F.greatest(q3 - q1, least)
         limits += [(q1 - reach).alias(f"{n}_low"), (q3 + reach).alias(f"{n}_high")]
     return sketches.select("lang", "source", *limits)
 

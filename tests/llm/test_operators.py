@@ -58,6 +58,19 @@ def test_quality_limits_follow_the_source(spark):
     assert 5000 not in kept and len(kept) == 600
 
 
+def test_quality_limits_reject_by_each_signal(spark):
+    plain = [(i, prose(60), "en", "plain", "") for i in range(300)]
+    words = prose(60).split()
+    odd = {"symbol_share": " ".join(w + "#" for w in words), "repeat_share": " ".join(words[:50] + words[:5]), "word_length": " ".join(w + "abcdefgh" for w in words),
+           "dup_line_share": "\n".join(line for k in range(0, 60, 6) for line in (" ".join(words[k:k + 6]), "Next"))}
+    rows = plain + [(1000 + i, t, "en", "plain", "") for i, t in enumerate(odd.values())]
+    counted = quality.text_counts(spark.createDataFrame(rows, DOC)).cache()
+    joined = counted.join(quality.thresholds(counted), ["lang", "source"]).where("doc_id >= 1000 and not " + "(n_words < 10 or 100 * n_repeat_words > 20 * n_words)")
+    beyond = {r.doc_id: [n for n in odd if not r[f"{n}_low"] <= r[f"_{n}"] <= r[f"{n}_high"]]
+              for r in joined.select("*", *[c.alias(f"_{n}") for n, c in quality._signals().items()]).collect()}
+    assert beyond == {1000 + i: [n] for i, n in enumerate(odd)}
+
+
 def test_near_duplicates(docs, rows):
     sets = {}
     for i, text, *_ in rows:
