@@ -137,11 +137,19 @@ def near_duplicates(docs: DataFrame, width: int, percent: int) -> DataFrame:
 
 
 def keep_one_of_each(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """``docs`` with one document of each family of near-copies, the one with the smallest id."""
+    """``docs`` with one document of each family of near-copies, the one with the smallest id.
+
+    A repeated row goes. Rows without an id stay, and so do different texts under one id, which can't be told apart.
+    """
     found = stage(near_duplicates(docs, width, percent), "families")
-    left = without(docs, found.where("component_id != doc_id").select("doc_id"))
-    repeated = found.groupBy("doc_id").count().where("count > 1 and doc_id is not null")
-    return left if repeated.isEmpty() else left.dropDuplicates(["doc_id"])
+    copies = found.where("component_id != doc_id").select("doc_id")
+    repeated = stage(found.groupBy("doc_id").count().where("count > 1 and doc_id is not null").select("doc_id"), "repeated-ids")
+    if repeated.isEmpty():
+        return without(docs, copies)
+    texts = docs.join(repeated, "doc_id", "left_semi").select("doc_id", "text").distinct()
+    unclear = texts.groupBy("doc_id").count().where("count > 1").select("doc_id")
+    left = without(docs, copies.join(unclear, "doc_id", "left_anti"))
+    return left.where("doc_id is not null").dropDuplicates(["doc_id", "text"]).unionByName(left.where("doc_id is null"))
 
 
 def document_families(spark: SparkSession, sf_dir: str) -> DataFrame:

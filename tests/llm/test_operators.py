@@ -87,6 +87,13 @@ def test_near_duplicates(docs, rows):
     assert name[2] == 0 and name[7] == 6
 
 
+def test_rows_without_a_clear_id_stay(spark):
+    a, b, c, d = (prose(50) for _ in range(4))
+    rows = [(1, a), (1, a), (2, b), (2, c), (3, a), (None, c), (None, d)]
+    left = near_duplicates.keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert Counter(map(tuple, left)) == Counter([(1, a), (2, b), (2, c), (None, c), (None, d)])
+
+
 def test_components(spark):
     chain = [(i, i + 1) for i in range(40)] + [(100, 101), (103, 101)]
     got = {r.node: r.component for r in components(spark.createDataFrame(chain, "u long, v long")).collect()}
