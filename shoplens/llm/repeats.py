@@ -219,7 +219,7 @@ def _counted_starts(alike: DataFrame) -> DataFrame:
     string = F.substring("stretch", F.col("from") + 1, F.lit(LENGTH))
     each = each.select("piece", "k1", "n", "from", F.xxhash64(string).alias("h1"), F.hash(string).alias("h2"))
     twice = each.groupBy("piece", "h1", "h2").agg(F.sum("n").alias("n")).where("n > 1").drop("n")
-    return each.join(twice, ["piece", "h1", "h2"], "left_semi").select("k1", "piece", "from", F.col("from").alias("to"))
+    return each.join(stage(twice, "repeated-strings"), ["piece", "h1", "h2"], "left_semi").select("k1", "piece", "from", F.col("from").alias("to"))
 
 
 def _without(data: bytes, runs) -> tuple[bytes, int]:
@@ -240,6 +240,7 @@ def find_repeats(docs: DataFrame) -> DataFrame:
     body = docs.select("doc_id", "text")
     rows = stage(body.mapInPandas(_piece_rows, "doc_id long, low int, high int, piece long"), "pieces")
     twice = rows.groupBy("piece").agg(F.count("*").alias("n")).where("n > 1").select("piece")
+    twice = stage(twice, "repeated-pieces")  # the join can then split a common piece over several tasks
     runs = stage(rows.join(twice, "piece").groupBy("doc_id").agg(F.collect_set(F.struct("low", "high", "piece")).alias("runs")), "piece-runs")
     chosen = broadcast_if_few(runs, MOST_BROADCAST)
     parts = body.join(chosen, "doc_id").mapInPandas(_stretches, "doc_id long, piece long, low int, stretch binary")
