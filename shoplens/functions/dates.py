@@ -30,6 +30,14 @@ def day_boundaries(start: Column | str, end: Column | str) -> Column:
     return F.datediff(F.to_date(_c(end)), F.to_date(_c(start)))
 
 
+def hours_between(start: Column | str, end: Column | str) -> Column:
+    """Hours from ``start`` to ``end`` of wall-clock times, with fractions (negative when ``end`` is earlier)."""
+    took = _c(end) - _c(start)
+    parts = {unit: F.extract(F.lit(unit), took) for unit in ("DAY", "HOUR", "MINUTE", "SECOND")}
+    seconds = 3600 * (24 * parts["DAY"] + parts["HOUR"]) + 60 * parts["MINUTE"] + parts["SECOND"]
+    return seconds.cast("decimal(24,6)").cast("double") / 3600
+
+
 def as_text(c: Column | str, fmt: str = TEXT_SECONDS) -> Column:
     """Timestamp as text, cut to the length of ``fmt`` (seconds or day); NULL stays NULL.
 
