@@ -155,7 +155,7 @@ def latest_per_target(log: DataFrame, queries_only: bool = True) -> DataFrame:
         .groupBy("target_table")
         .agg(F.max("etl_date").alias("latest"), F.max_by("mx", "etl_date").alias("total_rows"))
         .select("target_table", as_text("latest", TEXT_SECONDS).alias("last_updated"),
-                F.col("total_rows").cast("int").alias("total_rows"))
+                F.col("total_rows").cast("bigint").alias("total_rows"))
     )
 
 

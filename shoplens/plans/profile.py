@@ -11,9 +11,8 @@ column from per-partition summaries instead of a full group-by.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -138,11 +137,16 @@ def dist_text(df: DataFrame, column: str, limit: int = DEFAULT_LIMIT) -> DataFra
             .orderBy(F.col("count").desc(), F.col("value").asc()).limit(limit))
 
 
+def _smallest(df: DataFrame, column: str, limit: int) -> DataFrame:
+    """The ``limit`` smallest distinct values themselves (v), beside their text and count."""
+    c = _q(column)
+    g = df.filter(c.isNotNull()).groupBy(c.alias("v")).agg(F.count(F.lit(1)).alias("count"))
+    return g.orderBy("v").limit(limit).select(F.col("v").cast("string").alias("value"), "count", "v")
+
+
 def dist_numeric(df: DataFrame, column: str, limit: int = DEFAULT_LIMIT) -> DataFrame:
     """The ``limit`` smallest distinct values, by numeric value; value shown with the column's scale."""
-    c = _q(column)
-    g = df.filter(c.isNotNull()).groupBy(c.alias("_v")).agg(F.count(F.lit(1)).alias("count"))
-    return g.orderBy(F.col("_v").asc()).limit(limit).select(F.col("_v").cast("string").alias("value"), "count")
+    return _smallest(df, column, limit).select("value", "count")
 
 
 def dist_date(df: DataFrame, column: str, limit: int = DEFAULT_LIMIT) -> DataFrame:
@@ -169,55 +173,30 @@ def with_shares(dist: DataFrame) -> DataFrame:
     total = F.sum("count").over(w)
     return dist.select(
         "value", "count", (F.col("count") / total * F.lit(100.0)).alias("percentage"),
-        F.count(F.lit(1)).over(w).alias("unique_values"), total.cast("bigint").alias("total_values"))
+        F.count(F.lit(1)).over(w).alias("unique_values"), total.cast("bigint").alias("total_values"),
+        *[c for c in dist.columns if c not in ("value", "count")])
 
 
 def column_distribution(df: DataFrame, column: str, limit: int = DEFAULT_LIMIT) -> DataFrame:
     """The distribution whose form follows the column's type, with shares and totals."""
     kind = _kind(df.schema[column].dataType)
-    fn = {"text": dist_text, "numeric": dist_numeric, "date": dist_date, "other": dist_other}[kind]
-    return with_shares(fn(df, column, limit)).orderBy(*_order_for(kind))
-
-
-def _order_for(kind: str):
     if kind == "numeric":
-        return [F.col("value").cast("decimal(38,10)").asc()]
+        return with_shares(_smallest(df, column, limit)).orderBy("v").drop("v")
     if kind == "date":
-        return [F.col("value").asc()]
-    return [F.col("count").desc(), F.col("value").asc()]
+        return with_shares(dist_date(df, column, limit)).orderBy("value")
+    form = dist_text if kind == "text" else dist_other
+    return with_shares(form(df, column, limit)).orderBy(F.col("count").desc(), F.col("value").asc())
 
 
-def approx_top_values(df: DataFrame, column: str, k: int = 20, per_partition: int = 2000) -> DataFrame:
+def approx_top_values(df: DataFrame, column: str, k: int = 20, tracked: int = 10_000) -> DataFrame:
     """The ``k`` most frequent non-NULL values of a very large column, with approximate counts.
 
-    Each partition keeps a frequent-values summary of at most ``per_partition`` counters
-    (Misra-Gries): Arrow batches are counted and merged into the counters, and whenever more than
-    ``per_partition`` values are held, the (per_partition + 1)-th largest count is taken off every
-    counter and the values left at zero are dropped. Memory per task is bounded by the counters plus
-    one batch, whatever the number of distinct values, and counts stay exact while a partition has
-    few distinct values. Each kept count is short of the exact one by less than
-    (partition rows / per_partition), so every count is short by less than
-    (non-NULL rows / per_partition) after the summaries are summed per value, and every value
-    holding at least 1 % of the rows is found. Only the partition summaries are shuffled.
+    Tasks keep summaries of at most ``tracked`` values, and only these are shuffled. Counts are exact for columns
+    with fewer values; otherwise they are off by a few rows in ``tracked`` at most, and no frequent value is missed.
     """
-    c = _q(column)
-    vals = df.select(c.cast("string").alias("value")).filter(F.col("value").isNotNull())
-
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = pd.Series(dtype="int64")
-        for b in batches:
-            vc = b["value"].value_counts()
-            counts = vc if counts.empty else counts.add(vc, fill_value=0)
-            if len(counts) > per_partition:
-                cut = counts.nlargest(per_partition + 1).iloc[-1]
-                counts = counts[counts > cut] - cut
-        if counts.empty:
-            return
-        yield pd.DataFrame({"value": counts.index.astype(object), "count": counts.values.astype("int64")})
-
-    summaries = vals.mapInPandas(summarize, "value string, count bigint")
-    return (summaries.groupBy("value").agg(F.sum("count").cast("bigint").alias("count"))
-            .orderBy(F.col("count").desc(), F.col("value").asc()).limit(k))
+    values = df.select(_q(column).cast("string").alias("value")).filter(F.col("value").isNotNull())
+    found = values.agg(F.expr(f"approx_top_k(value, {tracked}, {tracked})").alias("top")).select(F.inline("top"))
+    return found.select(F.col("item").alias("value"), "count").orderBy(F.col("count").desc(), F.col("value").asc()).limit(k)
 
 
 # -- jobs ------------------------------------------------------------------------------------------

@@ -75,3 +75,12 @@ def test_daily_window_and_kpis(spark):
     empty = au.kpis(log.limit(0), as_of, 7).first()
     assert (empty.total_executions, empty.latest_execution, empty.unique_tables, empty.total_rows, empty.ran_today) == (
         0, None, 0, 0, False)
+
+
+def test_loads_above_two_billion_rows(spark):
+    day = dt.datetime(2026, 3, 1)
+    log = _log(spark, [(1, day, "MES", "q", "big", 3_000_000_000, day, "QUERY") + (None,) * 5])
+    as_of = F.lit(day).cast("timestamp_ntz")
+    assert [au.latest_per_target(log, queries).first().total_rows for queries in (True, False)] == [3_000_000_000] * 2
+    assert au.targets_by_size(log).first().total_rows == au.kpis(log, as_of).first().total_rows == 3_000_000_000
+    assert {r.section: r.rows for r in au.report(log, as_of).collect()} == dict.fromkeys(("daily_stats", "recent_runs", "table_latest"), 3_000_000_000)

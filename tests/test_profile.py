@@ -1,5 +1,7 @@
 """Profiling against SQL and brute-force counts."""
 
+import decimal
+
 import pytest
 
 from shoplens.plans import profile as pr
@@ -73,7 +75,7 @@ def test_approx_top_values(spark, sf):
     n = wh.filter("component IS NOT NULL").count()
     exact = {r[0]: r[1] for r in wh.filter("component IS NOT NULL").groupBy("component").count().collect()}
     for r in got:
-        assert exact[r.value] - 0.001 * n <= r["count"] <= exact[r.value]
+        assert abs(r["count"] - exact[r.value]) <= 0.001 * n
     heavy = {v for v, c in exact.items() if c >= 0.01 * n}
     assert heavy <= {r.value for r in got}
     assert [r["count"] for r in got] == sorted((r["count"] for r in got), reverse=True)
@@ -81,14 +83,23 @@ def test_approx_top_values(spark, sf):
 
 def test_approx_top_values_bounded_summary(spark):
     # made-up skewed column: one value holds 30 %, ten values 3 % each, the rest is a long tail of
-    # unique values, so a summary of 40 counters must shed values while it runs
+    # unique values, so a summary of 400 counters must shed values while it runs
     n = 20_000
     rows = [("hot",)] * 6_000 + [(f"warm{i}",) for i in range(10) for _ in range(600)]
     rows += [(f"tail{i}",) for i in range(n - len(rows))]
     df = spark.createDataFrame(rows, "component string").repartition(4)
-    got = pr.approx_top_values(df, "component", k=11, per_partition=40).collect()
+    got = pr.approx_top_values(df, "component", k=11, tracked=400).collect()
     exact = {r[0]: r[1] for r in df.groupBy("component").count().collect()}
     assert {r.value for r in got} == {"hot", *(f"warm{i}" for i in range(10))}
     for r in got:
-        assert exact[r.value] - n / 40 <= r["count"] <= exact[r.value]
+        assert abs(r["count"] - exact[r.value]) <= 0.01 * n
     assert got[0].value == "hot"
+    assert pr.approx_top_values(df.limit(0), "component").count() == 0
+
+
+def test_distribution_of_large_numbers(spark):
+    digits = [10**37, 10**37 + 1, -5, 10**37]
+    wide = spark.createDataFrame([(decimal.Decimal(d), float(d)) for d in digits] + [(None, None)], "d decimal(38,0), f double")
+    assert [(r.value, r["count"], r.total_values) for r in pr.column_distribution(wide, "d").collect()] == [
+        ("-5", 1, 4), (str(10**37), 2, 4), (str(10**37 + 1), 1, 4)]
+    assert [(float(r.value), r["count"]) for r in pr.column_distribution(wide, "f").collect()] == [(-5.0, 1), (1e37, 3)]
