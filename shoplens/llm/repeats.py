@@ -39,8 +39,8 @@ MIX = np.uint64(0xD6E8FEB86659FD93)
 TOGETHER = 1 << 20
 #: Different stretches around one piece that a single task sorts; the strings of more are counted.
 MOST_TOGETHER = 20_000
-#: Documents with repeats whose positions are broadcast to find their texts; more are joined by a shuffle.
-MOST_BROADCAST = 200_000
+#: Ids of so many documents with repeats are broadcast to find their texts (8 bytes each); more are joined by a shuffle.
+MOST_BROADCAST = 1_000_000
 
 
 def powers(n: int) -> np.ndarray:
@@ -217,8 +217,9 @@ def _counted_starts(alike: DataFrame) -> DataFrame:
     """What ``_repeated_starts`` finds, by counting every string of the stretches ``alike`` (piece, k1, n, stretch)."""
     each = alike.select("piece", "k1", "n", "stretch", F.explode(F.sequence(F.lit(0), F.length("stretch") - LENGTH)).alias("from"))
     string = F.substring("stretch", F.col("from") + 1, F.lit(LENGTH))
-    each = each.select("piece", "k1", "n", "from", F.xxhash64(string).alias("h1"), F.hash(string).alias("h2"))
-    twice = each.groupBy("piece", "h1", "h2").agg(F.sum("n").alias("n")).where("n > 1").drop("n")
+    each = each.select("piece", "k1", "n", "from", F.xxhash64(string).alias("h1"), F.hash(string).alias("h2"), string.alias("string"))
+    twice = each.groupBy("piece", "h1", "h2").agg(F.sum("n").alias("n"), F.min("string").alias("a"), F.max("string").alias("b")).where("n > 1")
+    twice = twice.where(F.when(F.col("a") == F.col("b"), True).otherwise(F.raise_error(F.lit("two different strings share their hashes")))).select("piece", "h1", "h2")
     return each.join(stage(twice, "repeated-strings"), ["piece", "h1", "h2"], "left_semi").select("k1", "piece", "from", F.col("from").alias("to"))
 
 
@@ -235,6 +236,15 @@ def _without(data: bytes, runs) -> tuple[bytes, int]:
     return b"".join(kept) + data[at:], gaps
 
 
+def _among(docs: DataFrame, runs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``docs`` that have ``runs`` (doc_id, runs; staged) together with them, and those that have none.
+
+    Only ids are broadcast: the runs of a document can be many.
+    """
+    ids = broadcast_if_few(runs.select("doc_id"), MOST_BROADCAST)
+    return docs.join(ids, "doc_id", "left_semi").join(runs, "doc_id"), docs.join(ids, "doc_id", "left_anti")
+
+
 def find_repeats(docs: DataFrame) -> DataFrame:
     """(doc_id, runs): for documents with repeated passages, the runs [a, b] of byte positions where repeated strings start."""
     body = docs.select("doc_id", "text")
@@ -242,17 +252,17 @@ def find_repeats(docs: DataFrame) -> DataFrame:
     twice = rows.groupBy("piece").agg(F.count("*").alias("n")).where("n > 1").select("piece")
     twice = stage(twice, "repeated-pieces")  # the join can then split a common piece over several tasks
     runs = stage(rows.join(twice, "piece").groupBy("doc_id").agg(F.collect_set(F.struct("low", "high", "piece")).alias("runs")), "piece-runs")
-    chosen = broadcast_if_few(runs, MOST_BROADCAST)
-    parts = body.join(chosen, "doc_id").mapInPandas(_stretches, "doc_id long, piece long, low int, stretch binary")
+    parts = _among(body, runs)[0].mapInPandas(_stretches, "doc_id long, piece long, low int, stretch binary")
     parts = stage(parts.withColumn("k1", F.xxhash64("stretch", F.length("stretch"))), "stretches")
     alike = parts.groupBy("piece", "k1").agg(F.count("*").alias("n"), F.first("stretch").alias("stretch"))
     crowded = parts.select("piece", "k1").distinct().groupBy("piece").count().where(F.col("count") > MOST_TOGETHER)
     crowded = stage(crowded.select("piece"), "crowded")
     some = not crowded.isEmpty()
-    few = alike.join(F.broadcast(crowded), "piece", "left_anti") if some else alike
+    crowded = broadcast_if_few(crowded, MOST_BROADCAST)
+    few = alike.join(crowded, "piece", "left_anti") if some else alike
     found = few.repartition("piece").sortWithinPartitions("piece").mapInPandas(_repeated_starts, "k1 long, piece long, `from` int, `to` int")
     if some:
-        found = found.unionByName(_counted_starts(alike.join(F.broadcast(crowded), "piece", "left_semi")))
+        found = found.unionByName(_counted_starts(alike.join(crowded, "piece", "left_semi")))
     placed = parts.select("doc_id", "piece", "k1", "low").join(found, ["piece", "k1"])
     return placed.groupBy("doc_id").agg(F.collect_set(F.struct((F.col("low") + F.col("from")).alias("a"), (F.col("low") + F.col("to")).alias("b"))).alias("runs"))
 
@@ -263,12 +273,13 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             texts = _as_bytes(batch["text"])
-            done = [_without(t, r) if r is not None else (t, 0) for t, r in zip(texts, batch["runs"])]
+            done = [_without(t, r) for t, r in zip(texts, batch["runs"])]
             yield pd.DataFrame({"doc_id": batch["doc_id"], "n_bytes": [len(t) for t in texts], "n_spans": [g for _, g in done], "kept": [k for k, _ in done]})
 
-    runs = stage(find_repeats(docs), "repeats")
-    chosen = broadcast_if_few(runs, MOST_BROADCAST)
-    return docs.select("doc_id", "text").join(chosen, "doc_id", "left").mapInPandas(cut, "doc_id long, n_bytes long, n_spans long, kept binary")
+    some, none = _among(docs.select("doc_id", "text"), stage(find_repeats(docs), "repeats"))
+    whole = F.encode(F.coalesce("text", F.lit("")), "UTF-8")
+    return some.mapInPandas(cut, "doc_id long, n_bytes long, n_spans long, kept binary").unionByName(
+        none.select("doc_id", F.length(whole).cast("long").alias("n_bytes"), F.lit(0).cast("long").alias("n_spans"), whole.alias("kept")))
 
 
 def documents_without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
