@@ -150,28 +150,6 @@ def null_normalize(spark: SparkSession, source: str | TableSource, table: str =
 _SHOP_BLANK = codes.decode_sql("shop_ord_status", codes.SHOP_STATUS, "")
 _ERP_BLANK = codes.decode_sql("sap_ord_status", codes.ERP_STATUS, "")
 
-ORDER_STATUS_SQL = f"""
-SELECT manufacturing_od AS order_no, material, material_desc,
-       CAST(COALESCE(qty, 0) AS DECIMAL(18,2)) AS planned_qty,
-       CASE WHEN planned_s_date >= TIMESTAMP '1753-01-01' THEN planned_s_date END AS planned_start,
-       CASE WHEN planned_c_date >= TIMESTAMP '1753-01-01' THEN planned_c_date END AS planned_end,
-       CAST(COALESCE(qty_done, 0) AS DECIMAL(18,2)) AS done_qty,
-       CAST(COALESCE(qty_done, 0) - COALESCE(qty, 0) AS DECIMAL(18,2)) AS done_minus_planned,
-       CASE WHEN actual_s_date >= TIMESTAMP '1753-01-01' THEN actual_s_date END AS actual_start,
-       CASE WHEN actual_c_date >= TIMESTAMP '1753-01-01' THEN actual_c_date END AS actual_end,
-       {_SHOP_BLANK} AS shop_status,
-       {_ERP_BLANK} AS erp_status,
-       CAST(CASE WHEN planned_c_date IS NULL OR actual_c_date IS NULL THEN 0
-            ELSE date_diff('day', CAST(planned_c_date AS DATE), CAST(actual_c_date AS DATE)) END AS INTEGER)
-         AS end_delay_days,
-       CASE WHEN planned_c_date IS NULL OR actual_c_date IS NULL THEN ''
-            WHEN date_diff('day', CAST(planned_c_date AS DATE), CAST(actual_c_date AS DATE)) > 0 THEN '延遲'
-            WHEN date_diff('day', CAST(planned_c_date AS DATE), CAST(actual_c_date AS DATE)) = 0 THEN '如期'
-            ELSE '提前' END AS delay_status
-FROM work_orders
-WHERE material IS NOT NULL
-"""
-
 ORDER_LABELS_SQL = f"""
 SELECT manufacturing_od AS order_no,
        {codes.decode_sql("mo_type", codes.ORDER_TYPE)} AS order_type,
@@ -195,18 +173,6 @@ SELECT manufacturing_od AS order_no,
 FROM work_orders
 """
 
-DELAY_STATUS_SQL = """
-SELECT manufacturing_od AS order_no,
-       CAST(CASE WHEN planned_c_date IS NULL OR actual_c_date IS NULL THEN 0
-            ELSE date_diff('day', CAST(planned_c_date AS DATE), CAST(actual_c_date AS DATE)) END AS INTEGER)
-         AS end_delay_days,
-       CASE WHEN planned_c_date IS NULL OR actual_c_date IS NULL THEN ''
-            WHEN date_diff('day', CAST(planned_c_date AS DATE), CAST(actual_c_date AS DATE)) > 0 THEN '延遲'
-            WHEN date_diff('day', CAST(planned_c_date AS DATE), CAST(actual_c_date AS DATE)) = 0 THEN '如期'
-            ELSE '提前' END AS delay_status
-FROM work_orders
-"""
-
 QUANTITY_GAPS_SQL = """
 SELECT manufacturing_od AS order_no,
        CAST(qty - qty_done AS DECIMAL(18,2)) AS open_qty,

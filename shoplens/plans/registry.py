@@ -7,8 +7,8 @@ its target table is ``tableau_`` plus the name.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 
@@ -24,6 +24,9 @@ class Report:
     tables: tuple[str, ...]
     build: Callable[..., DataFrame]
     description: str
+    #: The column that names the order in the report, and in each table whose rows belong to one order.
+    order_column: str | None = None
+    order_keys: Mapping[str, str] = field(default_factory=dict)
 
     @property
     def group(self) -> str:
@@ -68,7 +71,9 @@ REPORTS: tuple[Report, ...] = (
            _r(daily_dispatch.report_daily_dispatch, "ordered"), "floor and planning assignments"),
     Report("mes_daily_output", ("work_orders", "router_steps", "operations", "step_records", "defect_records",
                                 "batch_records"),
-           _r(daily_output.report_daily_output), "daily output per routing step"),
+           _r(daily_output.report_daily_output), "daily output per routing step", "order_no",
+           {"work_orders": "manufacturing_od", "router_steps": "router", "step_records": "run_card",
+            "defect_records": "run_card", "batch_records": "run_card"}),
     Report("sap_production_order", production_order.ERP_INPUTS,
            _r(production_order.report_production_order, "ordered", "as_of"),
            "ERP production orders, last three months"),

@@ -90,6 +90,9 @@ ERP_TABLES: dict[str, T.StructType] = {
     "resources": _schema(("vis_res_code", S), ("unit_of_msr", S)),
 }
 
+# Every table that a report reads, by name.
+SOURCE_TABLES = MES_TABLES | DISPATCH_TABLES | ERP_TABLES
+
 # The ETL audit log: one row per loaded report and one summary row per run.
 AUDIT_SCHEMA = _schema(
     ("id", L), ("timestamp", TS), ("source_type", S), ("query_name", S), ("target_table", S),

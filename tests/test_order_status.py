@@ -7,19 +7,34 @@ from shoplens.plans import order_status as osr
 from shoplens.sources.schemas import MES_TABLES
 
 
-def test_report_matches_sql(spark, sf, same_rows):
-    same_rows(osr.report_order_status(spark, sf), sf, osr.ORDER_STATUS_SQL)
-
-
 def test_operators_match_sql(spark, sf, same_rows):
     same_rows(osr.decode_order_labels(spark, sf), sf, osr.ORDER_LABELS_SQL)
     same_rows(osr.decode_status_blank(spark, sf), sf, osr.STATUS_BLANK_SQL)
     same_rows(osr.sentinel_dates_job(spark, sf), sf, osr.SENTINEL_DATES_SQL)
-    same_rows(osr.order_delay_status(spark, sf), sf, osr.DELAY_STATUS_SQL)
     same_rows(osr.order_quantity_gaps(spark, sf), sf, osr.QUANTITY_GAPS_SQL)
     same_rows(osr.null_normalize(spark, sf), sf, osr.NULL_NORMALIZE_SQL)
 
 
+def test_report_and_delays_order_by_order(spark, sf):
+    shown = {1: "延遲", 0: "如期", -1: "提前"}
+    orders = {r.manufacturing_od: r for r in spark.read.parquet(f"{sf}/work_orders.parquet").collect()}
+    delays = {}
+    for number, o in orders.items():
+        known = o.planned_c_date is not None and o.actual_c_date is not None
+        days = (o.actual_c_date.date() - o.planned_c_date.date()).days if known else 0
+        delays[number] = (days, shown[(days > 0) - (days < 0)] if known else "")
+    assert {r.order_no: tuple(r)[1:] for r in osr.order_delay_status(spark, sf).collect()} == delays
+    report = {r.order_no: r for r in osr.report_order_status(spark, sf).collect()}
+    assert report.keys() == {n for n, o in orders.items() if o.material is not None}
+    floor = dt.datetime(1753, 1, 1)
+    for number, r in report.items():
+        o = orders[number]
+        dates = [d if d is not None and d >= floor else None for d in (o.planned_s_date, o.planned_c_date, o.actual_s_date, o.actual_c_date)]
+        qty, done = o.qty or 0, o.qty_done or 0
+        assert (r.material, r.material_desc, r.planned_qty, r.done_qty, r.done_minus_planned) == (o.material, o.material_desc, qty, done, done - qty)
+        assert [r.planned_start, r.planned_end, r.actual_start, r.actual_end] == dates and (r.end_delay_days, r.delay_status) == delays[number]
+
+
 def _orders(spark, rows):
     return spark.createDataFrame(rows, MES_TABLES["work_orders"])
 
