@@ -18,9 +18,9 @@ from __future__ import annotations
 import os
 from array import array
 from collections import deque
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import cache
-from unicodedata import normalize
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -37,7 +37,8 @@ PER_SEQUENCE = 8
 #: Cut points lie at least this many tokens apart (ends of documents always count).
 SPACING = 48
 BLOCK = 1 << 19
-PUNCTUATION = ".,:;!?#$%&*"
+#: Separates words that are tokenized together.
+MARK = "0"
 #: Words whose ids a worker remembers, at about 200 bytes each.
 CACHED_WORDS = 1_000_000
 
@@ -54,8 +55,7 @@ def split_sentences(text: str) -> list[str]:
 class WordTokens:
     """Token ids, as little-endian 32-bit bytes, of texts; words seen before are looked up.
 
-    Valid for tokenizers that ignore case and whose tokens never span spaces, line feeds, or a word and the
-    punctuation behind it.
+    Valid for tokenizers that ignore case, whose tokens never span white space, and that make one token of a digit.
     """
 
     def __init__(self, path: str):
@@ -63,71 +63,33 @@ class WordTokens:
         from tokenizers import Tokenizer
 
         self.tokenizer, self.plain, self.known = Tokenizer.from_file(path), Tokenizer.from_file(path), {"": b""}
-        self.plain.normalizer = None  # changes nothing in lower-case ASCII letters
-        vocabulary = self.tokenizer.get_vocab()
-        self.ends_word = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
-        self.ends_word[[i for t, i in vocabulary.items() if t.endswith("</w>")]] = True
+        self.plain.normalizer = None  # it only puts ASCII letters in lower case
+        (self.mark,) = self.tokenizer.encode(MARK, add_special_tokens=False).ids
 
     def sentences(self, texts: Iterable[str]) -> list[list[bytes]]:
         """The ids of each sentence of each text; words that aren't known yet are tokenized all at once."""
         if len(self.known) > CACHED_WORDS:
             self.known = {"": b""}
-        look, found, again, unknown = self.known.get, [], [], set()
-        for text in texts:
-            found.append(own := [])
-            for sentence in split_sentences(text):
-                words = sentence.split(" ")
-                try:
-                    own.append(b"".join(map(look, words)))
-                except TypeError:  # a word without ids
-                    again.append((own, len(own), words))
-                    own.append(b"")
-                    unknown.update(words)
-        self._learn(unknown - self.known.keys())
-        for own, k, words in again:
-            own[k] = b"".join(map(look, words))
-        return found
-
-    def _learn(self, new: set[str]) -> None:
-        cores = {w: self._core(w) for w in new}
-        missing = {part for parts in cores.values() for part in parts} - self.known.keys()
-        self._learn_apart([w for w in missing if not w.isalpha()])
-        self._learn_joined(self.plain, [w for w in missing if w.isalpha() and w.isascii()])
-        self._learn_joined(self.tokenizer, [w for w in missing if w.isalpha() and not w.isascii()])
-        for word, (core, end) in cores.items():
-            self.known[word] = self.known[core] + self.known[end]
-
-    def _learn_apart(self, words: list[str]) -> None:
-        for k in range(0, len(words), 20_000):
-            part = words[k:k + 20_000]
-            for word, e in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                self.known[word] = array("I", e.ids).tobytes()
-
-    def _learn_joined(self, tokenizer, words: list[str]) -> None:
-        """As one text, which is faster: a word of letters is up to the next token that ends a word.
-
-        Every word has one such token at least, so if there are as many as words, each has exactly one."""
+        split = [[sentence.split(" ") for sentence in split_sentences(text)] for text in texts]
+        new = set(chain.from_iterable(chain.from_iterable(split))).difference(self.known)
+        marked = [w for w in new if MARK in w]
+        for k in range(0, len(marked), 20_000):
+            part = marked[k:k + 20_000]
+            self.known.update(zip(part, (array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(part, add_special_tokens=False))))
+        new.difference_update(marked)
+        self._learn(self.plain, [w for w in new if w.isascii()], str.lower)
+        self._learn(self.tokenizer, [w for w in new if not w.isascii()], str)
+        look = self.known.__getitem__
+        return [[b"".join(map(look, words)) for words in text] for text in split]
+
+    def _learn(self, tokenizer, words: list[str], prepared: Callable[[str], str]) -> None:
+        """Tokenize ``words`` as one text, which is faster than one by one, with a mark that none of them holds between them."""
         if not words:
             return
-        ids = np.array(tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids, dtype="<u4")
-        ends = np.flatnonzero(self.ends_word[ids])
-        if len(ends) != len(words):
-            self._learn_apart(words)
-            return
-        data, start = ids.tobytes(), 0
-        for word, end in zip(words, (4 * (ends + 1)).tolist()):
-            self.known[word] = data[start:end]
-            start = end
-
-    @staticmethod
-    def _core(word: str) -> tuple[str, str]:
-        """A plain word in lower case and the punctuation behind it, which are separate tokens; other words whole.
-
-        Some letters gain a combining mark in lower case or composed form, which would join the punctuation."""
-        core = word.rstrip(PUNCTUATION)
-        if core.isascii() and core.isalpha():
-            return core.lower(), word[len(core):]
-        return (core, word[len(core):]) if normalize("NFC", core).lower().isalpha() else (word, "")
+        ids = np.array(tokenizer.encode_batch_fast([prepared(f" {MARK} ".join(words))], add_special_tokens=False)[0].ids, dtype="<u4")
+        ends = np.append(4 * np.flatnonzero(ids == self.mark), 4 * len(ids)).tolist()
+        data = ids.tobytes()
+        self.known.update(zip(words, map(data.__getitem__, map(slice, [0, *(e + 4 for e in ends)], ends)), strict=True))
 
 
 @cache
