@@ -248,12 +248,12 @@ def _among(docs: DataFrame, runs: DataFrame) -> tuple[DataFrame, DataFrame]:
 def find_repeats(docs: DataFrame) -> DataFrame:
     """(doc_id, runs): for documents with repeated passages, the runs [a, b] of byte positions where repeated strings start."""
     body = docs.select("doc_id", "text")
-    rows = stage(body.mapInPandas(_piece_rows, "doc_id long, low int, high int, piece long"), "pieces")
+    rows = stage(body.mapInPandas(_piece_rows, "doc_id long, low int, high int, piece long"), "pieces", "zstd")
     twice = rows.groupBy("piece").agg(F.count("*").alias("n")).where("n > 1").select("piece")
     twice = stage(twice, "repeated-pieces")  # the join can then split a common piece over several tasks
     runs = stage(rows.join(twice, "piece").groupBy("doc_id").agg(F.collect_set(F.struct("low", "high", "piece")).alias("runs")), "piece-runs")
     parts = _among(body, runs)[0].mapInPandas(_stretches, "doc_id long, piece long, low int, stretch binary")
-    parts = stage(parts.withColumn("k1", F.xxhash64("stretch", F.length("stretch"))), "stretches")
+    parts = stage(parts.withColumn("k1", F.xxhash64("stretch", F.length("stretch"))), "stretches", "zstd")
     alike = parts.groupBy("piece", "k1").agg(F.count("*").alias("n"), F.first("stretch").alias("stretch"))
     crowded = parts.select("piece", "k1").distinct().groupBy("piece").count().where(F.col("count") > MOST_TOGETHER)
     crowded = stage(crowded.select("piece"), "crowded")

@@ -19,10 +19,10 @@ def shared_folder(spark: SparkSession, label: str) -> str:
     return storage.new_run_dir(spark, label)
 
 
-def stage(df: DataFrame, label: str) -> DataFrame:
+def stage(df: DataFrame, label: str, codec: str = "snappy") -> DataFrame:
     """Write ``df`` once and read it back: later steps neither recompute it nor depend on the executors that did."""
     path = shared_folder(df.sparkSession, label)
-    df.write.parquet(path)
+    df.write.parquet(path, compression=codec)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
