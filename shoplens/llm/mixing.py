@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import numpy as np
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,11 +27,12 @@ DOMAINS = ("good", "poor", "toxic")
 TARGETS = {"good": 0.96, "poor": 0.03, "toxic": 0.01}
 #: Labelled documents that the classifier is trained on, at most.
 MOST_LABELLED = 12_000
-#: A word tells documents apart if at least so many labelled ones hold it; the most common such words are used.
+#: A word tells documents apart if at least so many labelled ones hold it.
 LEAST_DOCS = 3
-MOST_WORDS = 1 << 17
 BREAKS = r"[\x20\x09-\x0D.,]+"
+#: Gradient steps, at most, and how many of them may bring nothing.
 STEPS = 30
+PATIENCE = 3
 CLOSE = 1e-3
 
 
@@ -54,11 +55,11 @@ def score(docs: DataFrame, labels: DataFrame) -> DataFrame:
     words = _words(docs.select("doc_id", "text"))
     tokens = F.size("_words").cast("long").alias("tokens")
     held = train.select(F.explode(F.array_distinct("_words")).alias("word")).groupBy("word").count().where(F.col("count") >= LEAST_DOCS)
-    known = [r.word for r in held.orderBy(F.desc("count"), "word").limit(MOST_WORDS).collect()] if len(seen) > 1 else []
-    if not known:
+    if len(seen) < 2 or held.isEmpty():
         shares = [seen.get(k, 0) / sum(seen.values()) if seen else 1 / len(DOMAINS) for k in range(len(DOMAINS))]
         return words.select("doc_id", tokens, F.array(*map(F.lit, shares)).alias("p"))
-    vectors = CountVectorizerModel.from_vocabulary(known, inputCol="_words", outputCol="features").setBinary(True)
+    # the sample bounds the vocabulary, which stays inside the JVM
+    vectors = CountVectorizer(inputCol="_words", outputCol="features", minDF=LEAST_DOCS, vocabSize=(1 << 31) - 1, binary=True).fit(train)
     # the L1 penalty leaves the few words that mark a domain, where L2 would learn the labelled texts by heart
     model = LogisticRegression(family="multinomial", regParam=3e-4, elasticNetParam=1.0, maxIter=50, standardization=False).fit(
         vectors.transform(train).select("label", "features").coalesce(4))  # a bounded sample: every task sends a full gradient to the driver
@@ -72,9 +73,9 @@ def _likeliest() -> Column:
     return F.array_position("p", F.array_max("p")) - 1
 
 
-def _rate(steps: list[np.ndarray], share: np.ndarray, keep: float, most: float) -> Column:
+def _rate(steps: list[np.ndarray], share: np.ndarray, keep: float | None, most: float) -> Column:
     """The rate of a document after ``steps``: each moves it along its probabilities and back into its bounds."""
-    least = F.when((_likeliest() == 0) & (F.get("p", F.lit(0)) >= keep), 1.0).otherwise(0.0)
+    least = F.lit(0.0) if keep is None else F.when((_likeliest() == 0) & (F.get("p", F.lit(0)) >= keep), 1.0).otherwise(0.0)
     moves = F.array(*[F.array(*[F.lit(float(x)) for x in s]) for s in steps]) if steps else F.expr("cast(array() as array<array<double>>)")
 
     def move(rate: Column, s: Column) -> Column:
@@ -85,33 +86,39 @@ def _rate(steps: list[np.ndarray], share: np.ndarray, keep: float, most: float)
     return F.when(_likeliest().isin(unwanted), 0.0).otherwise(F.aggregate(moves, F.lit(1.0), move))
 
 
-def fit_rates(scored: DataFrame, targets: dict[str, float], keep: float = 0.5, most: float = 4.0) -> DataFrame:
+def fit_rates(scored: DataFrame, targets: dict[str, float], keep: float | None = None, most: float = 4.0) -> DataFrame:
     """``scored`` with ``rate``: expected tokens by domain meet ``targets``, as far as the bounds allow.
 
-    The mix is as large as the first domain's tokens permit at a rate of 1. Documents of that domain (their
-    most likely one, with a probability of at least ``keep``) never fall below 1, and no rate exceeds ``most``.
+    The mix is as large as the first domain's tokens permit at a rate of 1. No rate is negative or exceeds ``most``.
+    With ``keep``, documents of that domain (their most likely one, with at least that probability) never fall
+    below 1, even if the targets are then missed.
     Documents of a domain with a target of 0 get a rate of 0; what other documents might hold of it has no say.
     """
     size = len(DOMAINS)
     p = [F.get("p", F.lit(k)) for k in range(size)]
+    share = np.array([targets[d] for d in DOMAINS])
 
-    def sums(rate: Column) -> list[Column]:
-        return [F.coalesce(F.sum(rate * F.col("tokens") * x), F.lit(0.0)) for x in p]
+    def mix(steps: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        """Expected tokens per domain, and how they follow the rates that the last step left free to move on."""
+        free = (F.col("rate") > 0) & (F.col("rate") < most) if steps else F.lit(True)
+        rated = scored.select("p", "tokens", _rate(steps, share, keep, most).alias("rate"))
+        sums = [F.sum(F.col("rate") * F.col("tokens") * x) for x in p] + [F.sum(F.when(free, F.col("tokens") * a * b)) for a in p for b in p]
+        found = np.array([x or 0.0 for x in rated.agg(*sums).first()])
+        return found[:size] * (share > 0), found[size:].reshape(size, size)
 
-    share = np.array([targets[d] for d in DOMAINS])
-    start = _rate([], share, keep, most)
-    first = np.array(scored.agg(*sums(start), *[F.coalesce(F.sum(start * F.col("tokens") * a * b), F.lit(0.0)) for a in p for b in p]).first())
-    now, gram = first[:size] * (share > 0), first[size:].reshape(size, size)
+    now, follow = mix([])
     wanted = share / share.sum() * now[0] / (share[0] / share.sum())
-    # steps are scaled by the curvature, so that small domains move as fast as large ones
-    scale = np.linalg.pinv(gram + 1e-9 * max(np.trace(gram), 1e-300) * np.eye(size))
     steps: list[np.ndarray] = []
-    while len(steps) < STEPS and np.abs(wanted - now).sum() > CLOSE * wanted.sum():
-        before = np.abs(wanted - now).sum()
-        steps.append(scale @ (wanted - now))
-        now = np.array(scored.agg(*sums(_rate(steps, share, keep, most))).first()) * (share > 0)
-        if abs(before - np.abs(wanted - now).sum()) < 1e-6 * wanted.sum():
+    best, fitted = np.abs(wanted - now).sum(), 0
+    while len(steps) < STEPS and best > CLOSE * wanted.sum():
+        # steps are scaled by the curvature, so that small domains move as fast as large ones
+        steps.append(np.linalg.pinv(follow + 1e-9 * max(np.trace(follow), 1.0) * np.eye(size)) @ (wanted - now))
+        now, follow = mix(steps)
+        if (off := np.abs(wanted - now).sum()) < (1 - 1e-3) * best:
+            best, fitted = off, len(steps)
+        elif len(steps) - fitted == PATIENCE:
             break  # the bounds allow no better mix
+    steps = steps[:fitted]
     return scored.withColumn("rate", _rate(steps, share, keep, most))
 
 

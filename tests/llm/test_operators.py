@@ -255,6 +255,16 @@ def test_mixing(spark):
     assert {i for i in range(400) if i % 5} <= left and len([i for i in left if i % 5 == 0]) < 30
 
 
+def test_mix_meets_its_targets(spark):
+    chances = RNG.dirichlet([0.6, 0.2, 0.1], 500)
+    scored = spark.createDataFrame([(i, int(n), p.tolist()) for i, (n, p) in enumerate(zip(RNG.integers(0, 900, 500), chances))], "doc_id long, tokens long, p array<double>")
+    for targets in (mixing.TARGETS, {"good": 0.6, "poor": 0.1, "toxic": 0.3}):
+        rows = mixing.fit_rates(scored, targets).collect()
+        totals = sum(r.rate * r.tokens * np.array(r.p) for r in rows)
+        assert min(r.rate for r in rows) >= 0
+        assert totals / totals.sum() == pytest.approx(list(targets.values()), abs=0.002)
+
+
 def test_mixing_drops_unwanted_domains(spark):
     p = [[0.9, 0.05, 0.05]] * 50 + [[0.31, 0.0, 0.69], [0.4, 0.35, 0.25]]
     scored = spark.createDataFrame([(i, 100, x) for i, x in enumerate(p)], "doc_id long, tokens long, p array<double>")
