@@ -6,7 +6,8 @@ place, each kind giving a layer of its own, until nothing changes or a layer was
 that isn't clean text is a layer by itself. What a layer shows is mapped back to the characters of the
 original text it came from.
 
-Defined results: a NULL or empty text has no spans; repeated rows are scanned one by one; other columns stay.
+Defined results: a NULL or empty text has no spans; repeated rows are scanned one by one; other columns stay,
+except that ``find_secrets`` replaces one named ``spans``.
 """
 
 from __future__ import annotations
@@ -37,7 +38,8 @@ ESCAPES = re.compile(
     r"(?P<url>(?:%[0-9A-Fa-f]{2})+)|(?P<uni>(?:\\u\{[0-9A-Fa-f]{1,6}\}|\\u[0-9A-Fa-f]{4}|\\U[0-9A-Fa-f]{8}|\\x[0-9A-Fa-f]{2}|&#[0-9]{1,7};|&#[xX][0-9A-Fa-f]{1,6};)+)"
     r"|(?P<b64>[A-Za-z0-9+/_-]{16,}={0,2})")
 ONE = re.compile(r"\\[uU]\{?([0-9A-Fa-f]+)\}?|\\x([0-9A-Fa-f]{2})|&#([0-9]+);|&#[xX]([0-9A-Fa-f]+);")
-#: Unpacked data is read in windows of about this size, as a few bytes can unpack to any amount.
+#: Unpacked data is read in windows of about this size, as a few bytes can unpack to any amount. They end between
+#: encoded passages, and a base64 passage that is longer than a window is decoded while it is read.
 CHUNK = 16 << 20
 OVERLAP = 1 << 16
 #: No credential is shorter.
@@ -46,6 +48,9 @@ SHORTEST = 14
 _HEX_RUN = bytes(120 if chr(i) in "0123456789abcdef" else 32 for i in range(256))
 _B64_RUN = bytes(120 if chr(i).isascii() and (chr(i).isalnum() or chr(i) in "+/_-") else 32 for i in range(256))
 
+_B64_BYTES = bytes(b for b in range(256) if _B64_RUN[b] == 120)
+_ENCODED_BYTES = _B64_BYTES + b"%\\{}&#;="
+
 SPANS = "array<struct<start:int,end:int,kind:string,base:boolean>>"
 
 
@@ -100,22 +105,55 @@ def _unpacked(chunks: Iterable[bytes]) -> Iterator[bytes]:
         yield held
 
 
-def _contents(data: bytes) -> Iterator[bytes]:
-    """``data`` without any compression around it, in overlapping windows if it is large."""
-    chunks, head, seen = iter(()), data, set()
+def _contents(chunks: Iterable[bytes]) -> Iterator[bytes]:
+    """The data of ``chunks`` without any compression around it, in overlapping windows if it is large."""
+    chunks, seen = iter(chunks), set()
+    head = next(chunks, b"")
     while _opener(head) and (mark := hashlib.sha256(head).digest()) not in seen:  # data may unpack to itself
         seen.add(mark)
         chunks = _unpacked(chain([head], chunks))
         head = next(chunks, b"")
-    window = bytearray(head)
+    return _windows(chain([head], chunks))
+
+
+def _windows(chunks: Iterator[bytes]) -> Iterator[bytes]:
+    """``chunks`` in windows, and what a base64 passage beyond a window's size holds in windows of its own."""
+    window = bytearray()
     for chunk in chunks:
-        if len(window) >= CHUNK:
+        window += chunk
+        if len(window) < CHUNK:
+            continue
+        if len(window) < 2 * CHUNK and len(window) - len(window.rstrip(_ENCODED_BYTES)) > OVERLAP:
+            continue  # the end of this passage may be near
+        start = len(window.rstrip(_B64_BYTES))
+        if len(window) - start > OVERLAP:
+            yield bytes(window[:start + OVERLAP])
+            passage = _decoded(bytes(window[start:]), chunks, behind := bytearray())
+            yield from _contents(passage)
+            for _ in passage:  # a broken member ends the content, not the passage
+                pass
+            window = behind
+        else:
             yield bytes(window)
             del window[:-OVERLAP]
-        window += chunk
     yield bytes(window)
 
 
+def _decoded(passage: bytes, chunks: Iterator[bytes], behind: bytearray) -> Iterator[bytes]:
+    """What a base64 passage holds that goes on in ``chunks``; its last characters and what follows them go to ``behind``."""
+    for data in chain([b""], chunks):
+        passage += data
+        size = len(passage) - len(passage.lstrip(_B64_BYTES))
+        if size < len(passage):
+            behind += passage[max(0, size - OVERLAP):]
+            yield _from_base64(passage[:size].decode())
+            return
+        whole = len(passage) // 4 * 4
+        yield _from_base64(passage[:whole].decode())
+        passage = passage[whole:]
+    yield _from_base64(passage.decode())
+
+
 def _printable(data: bytes) -> str | None:
     """``data`` as text if it is UTF-8 or UTF-16 without control characters."""
     wide = "utf-16-le" if data[1::2].count(0) >= data[::2].count(0) else "utf-16-be"
@@ -176,7 +214,7 @@ class Layer:
             yield from self._replaced([(m.span(), new) for m in runs[kind] if (new := _unescaped(m)) is not None])
         texts = []
         for m in runs["b64"]:
-            windows = _contents(_from_base64(m[0]))
+            windows = _contents([_from_base64(m[0])])
             first = next(windows)
             second = next(windows, None)
             if second is None and (new := _printable(first)) is not None:

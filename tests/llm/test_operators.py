@@ -178,6 +178,19 @@ def test_secrets_in_any_data(monkeypatch):
     assert [s[2] for s in credentials.spans_of(large)] == ["assign"]
 
 
+@pytest.mark.parametrize("size", [3_000, 60_000, 600_000])
+def test_secrets_across_windows(monkeypatch, size):
+    # an invented credential in a compressed passage that lies at, before or across the border of a window
+    monkeypatch.setattr(credentials, "CHUNK", 1 << 17)
+    monkeypatch.setattr(credentials, "OVERLAP", 1 << 10)
+    noise = RNG.integers(0, 256, size, dtype=np.uint8).tobytes()
+    passage = base64.b64encode(gzip.compress(noise[size // 2:] + b" password = abcdefgh12345678 " + noise[:size // 2]))
+    for before in (1000, (1 << 17) - 100, (1 << 17) - 2000, (1 << 18) - 50, (1 << 17) + 5000):
+        data = (b"some words " * (before // 11 + 1))[:before] + b" " + passage + b" " + b"and more " * 30_000
+        hidden = base64.b64encode(gzip.compress(data)).decode()
+        assert (0, len(hidden.rstrip("=")), "assign") in {(a, min(b, len(hidden.rstrip("="))), k) for a, b, k, _ in credentials.spans_of(hidden)}, before
+
+
 def test_secrets_between_layers():
     # an invented password
     text = "password%3D" + base64.b64encode(b"my cat & dog").decode()
