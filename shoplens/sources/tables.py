@@ -9,14 +9,44 @@ the WHERE clause sent over JDBC).
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import time
+from collections.abc import Callable, Mapping
 
+from py4j.protocol import Py4JError, Py4JJavaError
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.sources import storage
 
 
+#: Class of SQL states that stand for a connection that couldn't be made or was lost.
+CONNECTION_STATE = "08"
+
+
+def _no_connection(error) -> bool:
+    """Whether a Java exception, or one behind it, says that the other side couldn't be reached."""
+    while error is not None:
+        try:
+            state = error.getSQLState() or ""
+        except Py4JError:  # no error of a database
+            state = ""
+        if state.startswith(CONNECTION_STATE) or error.getClass().getName().startswith("java.net."):
+            return True
+        error = error.getCause()
+    return False
+
+
+def connected(action: Callable, attempts: int = 3, wait: float = 5.0):
+    """What ``action`` returns, tried again after ``wait`` seconds while there is no connection; other errors pass at once."""
+    for left in range(attempts - 1, -1, -1):
+        try:
+            return action()
+        except Py4JJavaError as exc:
+            if not left or not _no_connection(exc.java_exception):
+                raise
+            time.sleep(wait)
+
+
 class TableSource:
     """Named tables of one source system."""
 
@@ -96,7 +126,7 @@ class TableSource:
                     col, lo, hi, n = self.partitioning[name]
                     reader = (reader.option("partitionColumn", col).option("lowerBound", lo)
                               .option("upperBound", hi).option("numPartitions", n))
-                return reader.load()
+                return connected(reader.load)
         except AnalysisException as exc:
             raise MissingTableError(name) from exc
         raise ValueError(f"unknown source kind {self.kind!r}")
@@ -119,8 +149,8 @@ class TableSource:
         if self.kind == "catalog":
             return self.database is None or self.spark.catalog.databaseExists(self.database)
         try:
-            (self.spark.read.format("jdbc").option("url", self.jdbc_url)
-             .option("query", "SELECT 1 AS ok").options(**self.jdbc_options).load().schema)
+            connected(self.spark.read.format("jdbc").option("url", self.jdbc_url)
+                      .option("query", "SELECT 1 AS ok").options(**self.jdbc_options).load)
             return True
         except Exception:
             return False
