@@ -19,6 +19,7 @@ from difflib import Match, SequenceMatcher
 import pandas as pd
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shoplens.llm.staging import table
 
@@ -128,7 +129,9 @@ def find_notices(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES) -> D
         for batch in batches:
             yield pd.DataFrame([(d, *x) for d, t in zip(batch["doc_id"], batch["text"]) for x in finder.find(t)], columns=names)
 
-    return docs.select("doc_id", "text").mapInPandas(run, FOUND)
+    # ids go as text: pandas would round large ones beside a NULL
+    found = docs.select(F.col("doc_id").cast("string"), "text").mapInPandas(run, FOUND.replace("doc_id long", "doc_id string"))
+    return found.withColumn("doc_id", F.col("doc_id").cast("long"))
 
 
 def document_licenses(spark: SparkSession, sf_dir: str) -> DataFrame:

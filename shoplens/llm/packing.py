@@ -232,7 +232,9 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int, size: int = SIZE) -> Data
         if rows:
             yield pd.DataFrame(rows, columns=names)
 
-    return docs.select("doc_id", "text").mapInPandas(run, PIECES)
+    # ids go as text: pandas would round large ones beside a NULL
+    packed = docs.select(F.col("doc_id").cast("string"), "text").mapInPandas(run, PIECES.replace("doc_id long", "doc_id string"))
+    return packed.withColumn("doc_id", F.col("doc_id").cast("long"))
 
 
 def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

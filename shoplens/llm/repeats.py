@@ -269,6 +269,15 @@ def find_repeats(docs: DataFrame) -> DataFrame:
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
     """(doc_id, n_bytes, n_spans, kept): the bytes of each text that no repeated passage covers."""
+    unclear = docs.groupBy("doc_id").count().where("count > 1 or doc_id is null")
+    if unclear.isEmpty():
+        return _remove_repeats(docs)
+    # passages are found by id, so rows that share one, or have none, need another meanwhile
+    numbered = stage(docs.select("text", F.col("doc_id").alias("own_id"), F.monotonically_increasing_id().alias("doc_id")), "numbered")
+    return _remove_repeats(numbered).join(numbered.select("doc_id", "own_id"), "doc_id").select(F.col("own_id").alias("doc_id"), "n_bytes", "n_spans", "kept")
+
+
+def _remove_repeats(docs: DataFrame) -> DataFrame:
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

@@ -123,8 +123,9 @@ def write_archives(pages: DataFrame, folder: str, most_bytes: int = MOST_BYTES)
                 if out is None:
                     path = f"{base}/pages-{uuid.uuid4().hex}.warc.gz"
                     out, n = store.open_output_stream(path, compression=None), 0
-                refers_to = None if pd.isna(other) else f"urn:page:{int(other)}"
-                out.write(record(f"urn:page:{page_id}", url, html.encode("utf-8"), date, refers_to))
+                refers_to = other and f"urn:page:{other}"
+                record_id = f"urn:page:{page_id}" if page_id else f"urn:uuid:{uuid.uuid4()}"
+                out.write(record(record_id, url, html.encode("utf-8"), date, refers_to))
                 n += 1
                 if out.tell() >= most_bytes:
                     out.close()
@@ -134,7 +135,8 @@ def write_archives(pages: DataFrame, folder: str, most_bytes: int = MOST_BYTES)
             out.close()
             yield pd.DataFrame({"path": [path], "records": [n]})
 
-    return stage(pages.select("page_id", "url", "html", "refers_to").mapInPandas(run, "path string, records long"), "archive-list")
+    ids = [F.col(c).cast("string") for c in ("page_id", "refers_to")]  # pandas would make floating-point numbers of them beside a NULL
+    return stage(pages.select(ids[0], "url", "html", ids[1]).mapInPandas(run, "path string, records long"), "archive-list")
 
 
 def read_archives(archives: DataFrame, folder: str, with_payload: bool = True) -> DataFrame:
@@ -174,6 +176,6 @@ def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
     folder = shared_folder(spark, "warc")
     archives = write_archives(mark_revisits(table(spark, sf_dir, "pages")), folder)
     found = read_archives(archives, folder, with_payload=False)
-    page = lambda c: F.regexp_extract(c, r"(-?\d+)$", 1).cast("long")
+    page = lambda c: F.regexp_extract(c, r"^urn:page:(-?\d+)$", 1).try_cast("long")
     return found.select(page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
                         F.when(F.col("refers_to").isNotNull(), page("refers_to")).alias("refers_to"), "intact")

@@ -116,6 +116,29 @@ def test_repeats_counted_string_by_string(docs, rows, monkeypatch):
     assert {r.doc_id: (r.n_spans, bytes(r.kept)) for r in repeats.remove_repeats(docs).collect()} == sorted_runs
 
 
+def test_repeats_in_rows_without_a_clear_id(spark):
+    a, b, c = (prose(150)[:800] for _ in range(3))
+    rows = [(1, a), (1, b), (None, a + "."), (None, c), (2, c), (3, prose(60))]
+    got = Counter((r.doc_id, len(r.kept)) for r in repeats.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect())
+    assert got == Counter([(1, 0), (1, 800), (None, 1), (None, 0), (2, 0), (3, len(rows[5][1]))])
+
+
+def test_ids_beside_missing_ones(spark):
+    large = (1 << 53) + 1
+    docs = spark.createDataFrame([(large, "Licensed under CC BY-NC 4.0."), (None, "Licensed under CC BY-NC 4.0.")], "doc_id long, text string").coalesce(1)
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    for found in (packing.pack(docs, path, 2), licenses.find_notices(docs)):
+        assert {r.doc_id for r in found.collect()} == {large, None}
+    pages = [(large, "http://a", "x"), (None, "http://b", "y"), (large + 1, "http://c", "x")]
+    from shoplens.llm.staging import shared_folder
+
+    folder = shared_folder(spark, "warc")
+    made = warc.write_archives(warc.mark_revisits(spark.createDataFrame(pages, "page_id long, url string, html string").coalesce(1)), folder)
+    got = {r.record_id: r.refers_to for r in warc.read_archives(made, folder).collect()}
+    assert got.pop(f"urn:page:{large}") is None and got.pop(f"urn:page:{large + 1}") == f"urn:page:{large}"
+    assert [(k[:9], v) for k, v in got.items()] == [("urn:uuid:", None)]
+
+
 def test_common_lines_make_small_groups():
     line = prose(30)[:100]
     groups = Counter(p for _ in range(200) for p in set(repeats.pieces(f"{prose(60)}\n{line}\n{prose(60)}".encode())[2].tolist()))
