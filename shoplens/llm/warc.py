@@ -8,8 +8,8 @@ Archives go to shared storage through Arrow's file systems (local or mounted fol
 task writes archives of its own under names that no other attempt uses, and only the files of successful
 tasks are listed, so lost executors and repeated tasks leave no record twice.
 
-Defined results: a NULL page is an empty payload, a NULL address leaves the header out; repeated rows are
-written as often as they occur; an empty table gives no archives.
+Defined results: a NULL page is an empty payload, a NULL address leaves the header out, a page without an id
+gets a random record id; repeated rows are written as often as they occur; an empty table gives no archives.
 """
 
 from __future__ import annotations
