@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shoplens.functions.dates import hours_between
+from shoplens.functions.dates import day_boundaries, hours_between
+from shoplens.operators.joins import broadcast_if_small
 from shoplens.operators.quantiles import exact_quantiles
 from shoplens.sources.tables import TableSource
 
@@ -91,6 +92,28 @@ def rate_alarms(records: DataFrame, defects: DataFrame, steps: DataFrame) -> Dat
                          "upper_limit", (F.expr("cast(bad as double) / cast(all as double)") > F.col("upper_limit")).alias("alarm"))
 
 
+def finish_forecast(orders: DataFrame, records: DataFrame, steps: DataFrame) -> DataFrame:
+    """When unfinished orders will be done if each remaining station takes its usual time, and how late that is.
+
+    An order goes on from its last recorded step. The usual time is the station's median lead time; steps at
+    stations without one add nothing and are counted, as they make the forecast early. An order with several
+    routings or revisions has a row for each.
+    """
+    usual = lead_times(records, steps).select(F.col("plant").alias("u_plant"), F.col("operation").alias("u_operation"), "median_hours")
+    last = station_records(records, steps).groupBy(*ORDER).agg(F.max("step_id").alias("last_step"), F.max_by("update_dd", "step_id").alias("since"))
+    still = orders.where(F.col("actual_c_date").isNull()).select(F.col("manufacturing_od").alias("run_card"), F.col("planned_c_date").alias("planned_end"))
+    ahead = steps.select(F.col("router").alias("s_router"), F.col("revision").alias("s_revision"), "step_id", "operation")
+    left = last.join(still, "run_card").join(ahead, F.expr("router = s_router and revision = s_revision and step_id > last_step"))
+    left = left.join(broadcast_if_small(usual), F.expr("plant <=> u_plant and operation <=> u_operation"), "left")
+    total = left.groupBy(*ORDER, "since", "planned_end").agg(
+        F.count("*").alias("steps_left"), F.count_if(F.col("median_hours").isNull()).alias("steps_unknown"),
+        F.coalesce(F.sum(F.col("median_hours").cast("decimal(20,6)")), F.lit(0)).alias("hours"))
+    end = F.expr("since + make_dt_interval(0, 0, 0, cast(hours * 3600 as decimal(18,6)))")
+    return total.withColumn("expected_end", F.date_trunc("second", end).cast("timestamp_ntz")).select(
+        F.col("run_card").alias("order_no"), "plant", "router", "revision", "steps_left", "steps_unknown", "expected_end", "planned_end",
+        day_boundaries("planned_end", "expected_end").alias("days_late"))
+
+
 # -- jobs ------------------------------------------------------------------------------------------
 
 def station_lead_time(spark: SparkSession, source) -> DataFrame:
@@ -108,6 +131,11 @@ def defect_rate_alarms(spark: SparkSession, source) -> DataFrame:
     return rate_alarms(s.read("step_records"), s.read("defect_records"), s.read("router_steps"))
 
 
+def order_finish_forecast(spark: SparkSession, source) -> DataFrame:
+    s = _src(spark, source)
+    return finish_forecast(s.read("work_orders"), s.read("step_records"), s.read("router_steps"))
+
+
 STATION_LEAD_TIME_SQL = """
 WITH took AS (
     SELECT r.plant, s.operation, epoch_us(r.update_dd - lag(r.update_dd) OVER (
@@ -166,3 +194,19 @@ SELECT plant, operation, day, inspected::DECIMAL(18,2) AS inspected_qty, bad::DE
        rate AS usual_rate, upper_limit, bad::DOUBLE / inspected::DOUBLE > upper_limit AS alarm
 FROM limits
 """
+
+ORDER_FINISH_FORECAST_SQL = f"""
+WITH usual AS ({STATION_LEAD_TIME_SQL}),
+last AS (
+    SELECT r.plant, r.run_card, r.router, r.revision, max(r.step_id) AS last_step, arg_max(r.update_dd, r.step_id) AS since
+    FROM step_records r JOIN router_steps s USING (router, revision, step_id) WHERE r.update_dd IS NOT NULL GROUP BY ALL),
+ahead AS (
+    SELECT l.run_card AS order_no, l.plant, l.router, l.revision, count(*) AS steps_left, count(*) FILTER (u.median_hours IS NULL) AS steps_unknown,
+           date_trunc('second', l.since + to_microseconds((coalesce(sum(u.median_hours::DECIMAL(20,6)), 0) * 3600 * 1000000)::BIGINT)) AS expected_end,
+           o.planned_c_date AS planned_end
+    FROM last l JOIN work_orders o ON o.manufacturing_od = l.run_card AND o.actual_c_date IS NULL
+    JOIN router_steps s ON s.router = l.router AND s.revision = l.revision AND s.step_id > l.last_step
+    LEFT JOIN usual u ON u.plant IS NOT DISTINCT FROM l.plant AND u.operation IS NOT DISTINCT FROM s.operation
+    GROUP BY l.run_card, l.plant, l.router, l.revision, l.since, o.planned_c_date)
+SELECT *, date_diff('day', planned_end::DATE, expected_end::DATE)::INT AS days_late FROM ahead
+"""

@@ -11,7 +11,7 @@ from shoplens.plans import stations
 
 @pytest.mark.parametrize("job, sql", [
     (stations.station_lead_time, stations.STATION_LEAD_TIME_SQL), (stations.station_wip, stations.STATION_WIP_SQL),
-    (stations.defect_rate_alarms, stations.DEFECT_RATE_ALARMS_SQL)])
+    (stations.defect_rate_alarms, stations.DEFECT_RATE_ALARMS_SQL), (stations.order_finish_forecast, stations.ORDER_FINISH_FORECAST_SQL)])
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_against_sql(spark, data_root, same_rows, job, sql, scale):
     folder = f"{data_root}/{scale}"
@@ -57,3 +57,16 @@ def test_alarm_above_the_limit(spark):
     alarms = {r.day.day: r for r in stations.rate_alarms(records, defects, steps).collect()}
     assert [k for k, r in alarms.items() if r.alarm] == [8] and alarms[8].defect_qty == 31 and alarms[8].inspected_qty == 131
     assert alarms[1].usual_rate == pytest.approx(50 / 2050)
+
+
+def test_forecast(spark):
+    at = dt.datetime(2026, 3, 1)
+    hours = dt.timedelta(hours=1)
+    steps = spark.createDataFrame([(r, "01", k, op) for r in "ABC" for k, op in ((10, "cut"), (20, "weld"), (30, "pack"), (40, "ship"))], STEPS)
+    records = spark.createDataFrame(
+        [("P", "A", "A", "01", 10, at, None), ("P", "A", "A", "01", 20, at + 30 * hours, None), ("P", "A", "A", "01", 30, at + 40 * hours, None),
+         ("P", "B", "B", "01", 10, at, None), ("P", "C", "C", "01", 10, at, None)], RECORDS)
+    orders = spark.createDataFrame([("A", at, at), ("B", None, at + 24 * hours), ("C", at, at)], ORDERS + ", planned_c_date timestamp_ntz")
+    got = [tuple(r) for r in stations.finish_forecast(orders, records, steps).collect()]
+    # only B is unfinished: welding takes 30 hours and packing 10; shipping was never recorded
+    assert got == [("B", "P", "B", "01", 3, 1, at + 40 * hours, at + 24 * hours, 0)]
