@@ -1,10 +1,10 @@
 """Mixing documents so that each domain gets its share of the tokens.
 
-A document rarely belongs to one domain for certain. A classifier trained on labelled documents gives each
-one a probability per domain, and a rate per document (how often it goes into the mix) is fitted so that
-the expected tokens of every domain meet its target: least squares over non-negative rates by projected
-gradient steps. The gradient of a document depends on its probabilities and on one residual per domain,
-so each step is a single aggregation over the scored documents and only those residuals reach the driver.
+A document rarely belongs to one domain for certain. Classifiers trained on labelled documents (toxic or not,
+then poor or good) give each one a probability per domain, and a rate per document (how often it goes into the
+mix) is fitted so that the expected tokens of every domain meet its target: least squares over non-negative
+rates by projected gradient steps. The gradient of a document depends on its probabilities and on one residual
+per domain, so each step is a single aggregation over the scored documents and only a few sums reach the driver.
 
 Defined results: a NULL or empty text has no tokens and still gets a rate; labels without a document, or
 with NULLs, are ignored; with labels of fewer than two domains, or labelled documents that have no words in
@@ -14,7 +14,7 @@ common, every document gets the labels' shares; an empty table gives an empty re
 from __future__ import annotations
 
 import numpy as np
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -60,12 +60,22 @@ def score(docs: DataFrame, labels: DataFrame) -> DataFrame:
         return words.select("doc_id", tokens, F.array(*map(F.lit, shares)).alias("p"))
     # the sample bounds the vocabulary, which stays inside the JVM
     vectors = CountVectorizer(inputCol="_words", outputCol="features", minDF=LEAST_DOCS, vocabSize=(1 << 31) - 1, binary=True).fit(train)
-    # the L1 penalty leaves the few words that mark a domain, where L2 would learn the labelled texts by heart
-    model = LogisticRegression(family="multinomial", regParam=3e-4, elasticNetParam=1.0, maxIter=50, standardization=False).fit(
-        vectors.transform(train).select("label", "features").coalesce(4))  # a bounded sample: every task sends a full gradient to the driver
-    chances = vector_to_array("probability")
-    p = F.array(*[F.coalesce(F.get(chances, F.lit(k)), F.lit(0.0)) for k in range(len(DOMAINS))])
-    return model.transform(vectors.transform(words)).select("doc_id", tokens, p.alias("p"))
+    marked = stage(vectors.transform(train).select("label", "features"), "features")
+    toxic = _learned(marked.select((F.col("label") == 2).cast("double").alias("label"), "features"), "toxic")
+    poor = _learned(marked.where("label < 2"), "poor")
+    t, q = (F.coalesce(F.get(vector_to_array(name), F.lit(1)), F.lit(0.0)) for name in ("toxic", "poor"))
+    scored = poor.transform(toxic.transform(vectors.transform(words)))
+    return scored.select("doc_id", tokens, F.array((1 - t) * (1 - q), (1 - t) * q, t).alias("p"))
+
+
+def _learned(rows: DataFrame, name: str) -> LogisticRegressionModel:
+    """What tells the two labels of ``rows`` apart; it adds the chances of both as column ``name``.
+
+    The L1 penalty leaves the few words that mark a domain, where L2 would learn the labelled texts by heart. The
+    sample is bounded, so one task can hold it, and the driver gets one gradient a step instead of one per task.
+    """
+    return LogisticRegression(family="binomial", regParam=2e-4, elasticNetParam=1.0, maxIter=50, standardization=False,
+                              probabilityCol=name, rawPredictionCol=f"{name}_margin", predictionCol=f"{name}_label").fit(rows.coalesce(1))
 
 
 def _likeliest() -> Column:
