@@ -39,11 +39,7 @@ def lead_times(records: DataFrame, steps: DataFrame) -> DataFrame:
     """Per plant and operation: how long orders took from the previous recorded step, in hours."""
     before = F.lag("update_dd").over(Window.partitionBy(*ORDER).orderBy("step_id"))
     took = station_records(records, steps).select("plant", "operation", hours_between(before, "update_dd").alias("hours")).where("hours is not null")
-    keys = ["plant", "operation"]
-    whole = took.groupBy(*keys).agg(F.count("*").alias("steps"), F.max("hours").alias("max_hours"))
-    middle = exact_quantiles(took, keys, "hours", {"median_hours": 0.5, "p90_hours": 0.9})
-    both = whole.alias("w").join(middle.alias("m"), F.expr("w.plant <=> m.plant and w.operation <=> m.operation"))
-    return both.select("w.plant", "w.operation", "steps", "median_hours", "p90_hours", "max_hours")
+    return exact_quantiles(took, ["plant", "operation"], "hours", {"median_hours": 0.5, "p90_hours": 0.9, "max_hours": 1.0}, count="steps")
 
 
 def stays(orders: DataFrame, records: DataFrame, steps: DataFrame) -> DataFrame:
@@ -53,13 +49,14 @@ def stays(orders: DataFrame, records: DataFrame, steps: DataFrame) -> DataFrame:
     the next step of the routing, if there is one, until the order is finished.
     """
     own = Window.partitionBy(*ORDER).orderBy("step_id")
-    known = records.where(F.col("update_dd").isNotNull()).join(_routing(steps), STEP).select(
-        *ORDER, "operation", "next", "update_dd", F.lag("update_dd").over(own).alias("since"), F.lead("step_id").over(own).isNull().alias("last"))
-    passed = known.where("since is not null").select("plant", "operation", "since", F.col("update_dd").alias("until"))
-    finished = orders.select(F.col("manufacturing_od").alias("run_card"), F.col("actual_c_date").alias("until"))
-    waiting = known.where("last and next is not null").join(finished, "run_card", "left").select(
-        "plant", F.col("next.operation").alias("operation"), F.col("update_dd").alias("since"), "until")
-    return passed.unionByName(waiting)
+    finished = orders.select(F.col("manufacturing_od").alias("run_card"), F.col("actual_c_date").alias("finished"))
+    # joined first: the rows of an order then lie together, as the windows need them
+    known = records.where(F.col("update_dd").isNotNull()).join(_routing(steps), STEP).join(finished, "run_card", "left")
+    known = known.withColumns({"since": F.lag("update_dd").over(own), "last": F.lead("step_id").over(own).isNull()})
+    both = F.expr("""filter(array(
+        named_struct('there', since is not null, 'operation', operation, 'since', since, 'until', update_dd),
+        named_struct('there', last and next is not null, 'operation', next.operation, 'since', update_dd, 'until', finished)), x -> x.there)""")
+    return known.select("plant", F.explode(both).alias("stay")).select("plant", "stay.operation", "stay.since", "stay.until")
 
 
 def work_in_progress(orders: DataFrame, records: DataFrame, steps: DataFrame) -> DataFrame:
