@@ -1,8 +1,15 @@
 """The size-checked broadcast: a hint only for tables proven to be within the row bound."""
 
+from decimal import Decimal as D
+
+import pytest
 from pyspark.sql import functions as F
 
 from shoplens.operators.joins import broadcast_if_small
+from shoplens.plans import daily_output
+from shoplens.sources.schemas import MES_TABLES
+
+TABLES = MES_TABLES
 
 
 def _plan(df):
@@ -25,3 +32,22 @@ def test_broadcast_only_within_bound(spark):
         assert small.count() == 1000
     finally:
         spark.conf.set(key, before)
+
+
+@pytest.fixture
+def table(spark, tmp_path):
+    """A table of one row in a file, whose size Spark knows."""
+    def stored(name, row, schema=None):
+        spark.createDataFrame([row], schema or TABLES[name]).write.parquet(f"{tmp_path}/{name}")
+        return spark.read.parquet(f"{tmp_path}/{name}")
+    return stored
+
+
+def test_steps_are_never_broadcast(table):
+    """Tables that grow with the orders are shuffled, however small Spark takes them to be."""
+    orders = table("work_orders", ("A", "P1", "M1", "desk", 10, 1, D(10), D(7), None, None, None, None, 3, "R"))
+    steps = daily_output.order_steps(orders, table("router_steps", ("A", "01", 10, "cut")))
+    records = table("step_records", ("A", "P1", "A", "01", 5, D(9), True, None))
+    found = daily_output.prev_good(steps, records)
+    assert "BroadcastHashJoin" not in _plan(found) and "SortMergeJoin" in _plan(found)
+    assert [(r.prev_step_id, r.prev_good_qty) for r in found.collect()] == [(5, D(9))]
