@@ -1,15 +1,18 @@
 """The size-checked broadcast: a hint only for tables proven to be within the row bound."""
 
+import datetime as dt
 from decimal import Decimal as D
 
 import pytest
 from pyspark.sql import functions as F
 
+from shoplens.functions.dates import as_of_literal
 from shoplens.operators.joins import broadcast_if_small
-from shoplens.plans import daily_output
-from shoplens.sources.schemas import MES_TABLES
+from shoplens.plans import daily_output, production_order
+from shoplens.sources.schemas import ERP_TABLES, MES_TABLES
 
-TABLES = MES_TABLES
+TABLES = MES_TABLES | ERP_TABLES
+T0 = dt.datetime(2026, 5, 1, 8)
 
 
 def _plan(df):
@@ -51,3 +54,21 @@ def test_steps_are_never_broadcast(table):
     found = daily_output.prev_good(steps, records)
     assert "BroadcastHashJoin" not in _plan(found) and "SortMergeJoin" in _plan(found)
     assert [(r.prev_step_id, r.prev_good_qty) for r in found.collect()] == [(5, D(9))]
+
+
+def _erp(table):
+    return {
+        "orders": table("erp_orders", (1, "1001", T0, "S", "R", "M1", "desk", D(10), "PCS")),
+        "lines": table("erp_order_lines", (1, "steel", "Steel", D(4), "4", 10)),
+        "stages": table("stages", ("M1", 10, 7, "saw"), "father string, stage_id int, stg_entry int, name string"),
+        "codes": table("codes", (7, "S1"), "abs_entry int, code string")}
+
+
+def test_only_masters_of_production_orders_are_broadcast(table):
+    t = _erp(table)
+    moved = table("moved", ("1001", "M1", D(3)), "base_ref string, itemcode string, quantity decimal(18,2)")
+    items = table("items", ("steel", "KG"), "itemcode string, invntry_uom string")
+    resources = table("resources", ("saw", "HR"), "vis_res_code string, unit_of_msr string")
+    found = production_order.production_orders(t["orders"], t["lines"], moved, moved, t["stages"], t["codes"], items, resources, as_of_literal(T0))
+    assert _plan(found).count("BroadcastHashJoin") == 3
+    assert [(r.receipt_qty, r.stage_code, r.line_uom) for r in found.collect()] == [(D(3), "S1", "KG")]
