@@ -64,6 +64,13 @@ def _erp(table):
         "codes": table("codes", (7, "S1"), "abs_entry int, code string")}
 
 
+def test_only_the_codes_of_stages_are_broadcast(table):
+    t = _erp(table)
+    found = production_order.stage_of_lines(t["orders"], t["lines"], t["stages"], t["codes"])
+    assert _plan(found).count("BroadcastHashJoin") == 1
+    assert [(r.stage_code, r.stage_name) for r in found.collect()] == [("S1", "saw")]
+
+
 def test_only_masters_of_production_orders_are_broadcast(table):
     t = _erp(table)
     moved = table("moved", ("1001", "M1", D(3)), "base_ref string, itemcode string, quantity decimal(18,2)")
