@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.dates import as_of_literal
 from shoplens.operators.joins import broadcast_if_small
-from shoplens.plans import daily_output, production_order
+from shoplens.plans import daily_output, production_order, time_variance
 from shoplens.sources.schemas import ERP_TABLES, MES_TABLES
 
 TABLES = MES_TABLES | ERP_TABLES
@@ -79,3 +79,20 @@ def test_only_masters_of_production_orders_are_broadcast(table):
     found = production_order.production_orders(t["orders"], t["lines"], moved, moved, t["stages"], t["codes"], items, resources, as_of_literal(T0))
     assert _plan(found).count("BroadcastHashJoin") == 3
     assert [(r.receipt_qty, r.stage_code, r.line_uom) for r in found.collect()] == [(D(3), "S1", "KG")]
+
+
+def test_orders_are_shuffled_once_for_the_time_variance(spark, table):
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "-1")
+    try:
+        found = time_variance.time_variance(
+            table("work_orders", ("A", "P1", "M1", "desk", 10, 1, D(10), D(7), None, None, None, None, 3, "R")),
+            table("work_hours", (1, "P1", "A", "A", 10, "cut", "cut", "saw", D(1), "E1", "wang", "2.5", "HUMAN", 1, None)),
+            table("operations", ("cut", "P1", "Cutting", "207")), table("devices", ("saw", "Saw")),
+            table("bom_standard", (1, "A", "P1", "207", "Cut", "H1", D(2), None)), ordered=False)
+        # orders, hours by station and by order, and for each kind of standard its sums and its join
+        assert _plan(found).count("Exchange hashpartitioning") == 7
+        assert [(r.station, r.std_human, r.act_human) for r in found.collect()] == [("Cut", D(2), D("2.50"))]
+    finally:
+        spark.conf.set(key, before)
