@@ -98,3 +98,11 @@ def test_many_rows_few_points_is_not_hot(spark):
     want = _rows(backward_asof_brute_force(L, R, ["k"], "s", ["v"], out="a"))
     for hot_rows in (10, 2, 1):
         assert _rows(backward_asof(L, R, ["k"], "s", ["v"], out="a", hot_rows=hot_rows)) == want
+
+
+def test_rows_are_dealt_out_once(spark):
+    left = spark.createDataFrame([("a", 10, "x"), ("a", 20, "y")], LEFT)
+    right = spark.createDataFrame([("a", 10, Decimal("1.00"))], RIGHT)
+    found = backward_asof(left, right, ["k"], "s", ["v"], out="a", same="own")
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1 and "Join" not in plan
